@@ -13,6 +13,7 @@ scheduled refresh; the same plans run continuously with another trigger.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,12 @@ def run_available_now(df: DataFrame, layout: Layout, layer: str, name: str, chec
     query.awaitTermination()
     report = RunReport(name=f"{layer}.{name}")
     for progress in query.recentProgress:
+        p = progress if isinstance(progress, dict) else json.loads(progress.json)
         report.batches += 1
-        report.input_rows += int(progress.get("numInputRows", 0) or 0)
-        for observed in (progress.get("observedMetrics") or {}).values():
-            for k, v in observed.items():
+        report.input_rows += int(p.get("numInputRows", 0) or 0)
+        for observed in (p.get("observedMetrics") or {}).values():
+            values = observed.asDict() if hasattr(observed, "asDict") else observed
+            for k, v in values.items():
                 report.metrics[k] = report.metrics.get(k, 0) + int(v or 0)
     return report
 
