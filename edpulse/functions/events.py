@@ -9,7 +9,7 @@ number into text or the text ``"2"`` into an integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -46,31 +46,25 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _field_ok(v: Column, name: str, kind: str) -> Column:
-    t = _field_type(v, name)
-    if kind == "int":
-        fits = F.try_variant_get(v, f"$.{name}", "int").isNotNull()
-        return t.isNull() | (t == "VOID") | (t.isin(*_INTEGER_TYPES) & fits)
-    return t.isNull() | (t == "VOID") | t.isin(*_STRING_TYPES)
+def decoded_struct(b: Column, v: Column, types: list[Column]) -> Column:
+    """A struct of ``reason`` and the eight typed event fields.
 
-
-def payload_columns(body: Column | str = "body") -> tuple[Column, list[Column]]:
-    """``(reason, fields)`` for a JSON body column.
-
-    ``reason`` is NULL for a decodable body, else one of ``null_body``, ``empty_body``,
-    ``not_json`` (not exactly one complete JSON object) or ``wrong_type`` (an object whose
-    known field has the wrong JSON type).  ``fields`` are the eight typed event columns,
-    meaningful where ``reason`` is NULL.
+    ``b`` is the body text, ``v`` its parsed variant and ``types`` the JSON type names of
+    the eight fields (``schema_of_variant`` of each).  ``reason`` is NULL for a decodable
+    body, else one of ``null_body``, ``empty_body``, ``not_json`` (not exactly one complete
+    JSON object) or ``wrong_type`` (an object whose known field has the wrong JSON type).
     """
-    b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
-    # The variant parser stops after the first value; the text must also end where
-    # the object does.
-    whole_object = b.rlike(r"^\s*\{[\s\S]*\}\s*$") & F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
     types_ok = None
-    for name, kind in EVENT_FIELDS:
-        ok = _field_ok(v, name, kind)
+    for (name, kind), t in zip(EVENT_FIELDS, types):
+        if kind == "int":
+            ok = t.isNull() | (t == "VOID") | (t.isin(*_INTEGER_TYPES)
+                                               & F.try_variant_get(v, f"$.{name}", "int").isNotNull())
+        else:
+            ok = t.isNull() | (t == "VOID") | t.isin(*_STRING_TYPES)
         types_ok = ok if types_ok is None else (types_ok & ok)
+    # The variant parser stops after the first value, so the text must also end where
+    # the object does.
+    whole_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<")) & b.rlike(r"\}\s*$")
     reason = (
         F.when(b.isNull(), F.lit(NULL_BODY))
         .when(b.rlike(r"^\s*$"), F.lit(EMPTY_BODY))
@@ -81,4 +75,33 @@ def payload_columns(body: Column | str = "body") -> tuple[Column, list[Column]]:
         F.try_variant_get(v, f"$.{name}", "int" if kind == "int" else "string").alias(name)
         for name, kind in EVENT_FIELDS
     ]
-    return reason, fields
+    return F.struct(reason.alias("reason"), *fields)
+
+
+def payload_struct(body: Column | str = "body") -> Column:
+    """``decoded_struct`` of a body column as one expression (parses the body once per
+    reference; use ``decode_payloads`` on DataFrames)."""
+    b = F.col(body) if isinstance(body, str) else body
+    v = F.try_parse_json(b)
+    return decoded_struct(b, v, [_field_type(v, name) for name, _ in EVENT_FIELDS])
+
+
+def payload_columns(body: Column | str = "body") -> tuple[Column, list[Column]]:
+    """``(reason, fields)`` of ``payload_struct`` as separate columns."""
+    s = payload_struct(body)
+    return s["reason"], [s[name].alias(name) for name in EVENT_FIELD_NAMES]
+
+
+def decode_payloads(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns and ``body``, plus ``reason`` and the eight event fields.
+
+    The body is parsed once into a variant column, each field's JSON type is projected
+    once, and the decoded struct is emitted through ``inline``: Catalyst neither inlines
+    projections into a generator nor pushes filters on its output below it, so a filter on
+    ``reason`` cannot copy the parse into itself.  All of it stays in generated code.
+    """
+    parsed = df.select(*keep, body, F.try_parse_json(body).alias("_v"))
+    v = F.col("_v")
+    typed = parsed.select(*keep, body, "_v", *[_field_type(v, n).alias(f"_t{i}") for i, (n, _) in enumerate(EVENT_FIELDS)])
+    decoded = decoded_struct(F.col(body), v, [F.col(f"_t{i}") for i in range(len(EVENT_FIELDS))])
+    return typed.select(*keep, body, F.inline(F.array(decoded)))

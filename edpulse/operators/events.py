@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.functions.dates import parse_event_time
-from edpulse.functions.events import EVENT_FIELD_NAMES, payload_columns
+from edpulse.functions.events import EVENT_FIELD_NAMES, decode_payloads
 from edpulse.functions.values import percent_of
 from edpulse.operators.ranking import top_n
 
@@ -30,9 +30,9 @@ WATERMARK_SECONDS = 600
 
 
 def classify_feed(feed: DataFrame, body: str = "body") -> DataFrame:
-    """Feed rows with ``reason`` (NULL when the body decodes) and the eight event fields."""
-    reason, fields = payload_columns(body)
-    return feed.select(*FEED_KEYS, body, reason.alias("reason"), *fields)
+    """Feed rows with ``reason`` (NULL when the body decodes) and the eight event fields;
+    each body is parsed once (see ``decode_payloads``)."""
+    return decode_payloads(feed, body, keep=tuple(c for c in FEED_KEYS if c in feed.columns))
 
 
 def decode_events(feed: DataFrame) -> DataFrame:

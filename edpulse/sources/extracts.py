@@ -5,13 +5,14 @@ era renames its organisation columns).  A multi-file CSV scan binds columns by
 position, so files with different headers must never share a scan: the files
 are grouped by header, each group is read in one scan, names are made snake
 case and conformed to the common breakdown columns, and the groups are stacked
-by name.  Period and sheet tags come from the folder layout
-(``.../period=<label>/sheet=<name>/part-*.csv``) through Spark's partition
-discovery, so each row carries the extract it came from.
+by name.  Tags encoded in the folder layout (``.../period=<label>/part-*.csv``)
+come back as columns through Spark's partition discovery, and each row keeps
+the name of the file it came from.
 """
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,36 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> list[s
     return sorted(r.path for r in listing.collect())
 
 
-def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The header row of one CSV extract (Spark reads its first line only)."""
-    return tuple(spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns)
+def group_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their header row.  Headers are read by one distributed job; only the
+    (file, header) pairs, one per file, come back to the driver to plan the scans."""
+    def first_lines(batches):
+        # Runs in the tasks; self-contained so that workers need nothing from this package.
+        import pandas as pd
+        import pyarrow.fs as pafs
 
+        for pdf in batches:
+            heads = []
+            for path in pdf["path"]:
+                if path.startswith("file:"):
+                    fs, inner = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+                else:
+                    fs, inner = pafs.FileSystem.from_uri(path)
+                chunk = b""
+                with fs.open_input_stream(inner) as f:
+                    while b"\n" not in chunk:
+                        block = f.read(1 << 16)
+                        if not block:
+                            break
+                        chunk += block
+                heads.append(chunk.split(b"\n", 1)[0].decode("utf-8").rstrip("\r"))
+            yield pd.DataFrame({"path": pdf["path"], "header": heads})
 
-def group_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    listing = spark.createDataFrame([(f,) for f in files], "path string")
+    heads = listing.mapInPandas(first_lines, "path string, header string").collect()
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in files:
-        groups[header_of(spark, f)].append(f)
+    for row in heads:
+        groups[tuple(next(csv.reader([row.header])))].append(row.path)
     return dict(groups)
 
 

@@ -81,6 +81,21 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
 
 
+def register_external(spark: SparkSession, full_name: str, path: str, schema: StructType) -> DataFrame:
+    """Point the catalog name at the Parquet folder ``path`` (an external table).
+
+    An external entry for another folder is re-pointed (dropping an external entry
+    removes metadata only); a managed table of that name is left alone and reported.
+    """
+    if spark.catalog.tableExists(full_name):
+        table = spark.catalog.getTable(full_name)
+        if table.tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} exists as a {table.tableType.lower()} table")
+        spark.sql(f"DROP TABLE {full_name}")
+    spark.catalog.createTable(full_name, path=path, source="parquet", schema=schema)
+    return spark.table(full_name)
+
+
 def write_table(df: DataFrame, layout: Layout, layer: str, name: str,
                 partition_by: Iterable[str] = ()) -> DataFrame:
     """Replace a layer table's data and schema and register it as an external Parquet table.

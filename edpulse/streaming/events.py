@@ -26,7 +26,7 @@ from edpulse.functions.events import EVENT_FIELD_NAMES
 from edpulse.operators.events import WALKOUT, WATERMARK_DELAY, classify_feed
 from edpulse.functions.values import percent_of
 from edpulse.sources.layout import CONTROL, Layout
-from edpulse.sources.tables import INGESTED_AT, ensure_schema
+from edpulse.sources.tables import INGESTED_AT, ensure_schema, register_external
 
 HEARTBEAT_SCHEMA = StructType([StructField("beat_at", TimestampType(), False)])
 
@@ -55,14 +55,15 @@ def run_available_now(df: DataFrame, layout: Layout, layer: str, name: str, chec
     """Append whatever is new to the table ``layer.name`` and stop; resume from ``checkpoint`` next time."""
     spark = df.sparkSession
     ensure_schema(spark, layout.schema(layer))
+    path = layout.path(layer, name)
     query: StreamingQuery = (
         df.writeStream.format("parquet").outputMode(output_mode)
         .option("checkpointLocation", layout.checkpoint(checkpoint))
-        .option("path", layout.path(layer, name))
         .trigger(availableNow=True)
-        .toTable(layout.table(layer, name))
+        .start(path)
     )
     query.awaitTermination()
+    register_external(spark, layout.table(layer, name), path, df.schema)
     report = RunReport(name=f"{layer}.{name}")
     for progress in query.recentProgress:
         p = progress if isinstance(progress, dict) else json.loads(progress.json)
