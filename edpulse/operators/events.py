@@ -80,24 +80,36 @@ def running_max_before(df: DataFrame, order: tuple[str, ...], value: str, out: s
                        chunks: int | None = None) -> DataFrame:
     """For each row, the greatest ``value`` among rows strictly earlier in ``order``.
 
-    ``order`` must be a total order (unique).  Rows are range-partitioned on it into
-    ``chunks`` balanced, ordered slices; a window inside each slice gives the running
-    maximum there, a tiny table of per-slice maxima gives the maximum of all earlier
-    slices, and the two combine.  Range partitioning samples the keys, so slices stay
-    balanced even when the data bunch up in time.
+    ``order`` must be a total order whose first column is a timestamp or number.  Rows
+    are cut into ``chunks`` consecutive slices of that first column at its approximate
+    quantiles (so slices stay balanced when the data bunch up in time; equal values share
+    a slice), a window inside each slice gives the running maximum there, a table of
+    per-slice maxima (one row per slice) gives the maximum over all earlier slices, and
+    the two combine.  Slice membership is a function of the row alone, so every branch
+    of the plan, and any recomputation after a lost executor, agrees on it.
     """
+    from pyspark.ml.feature import Bucketizer
+
     spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    n = max(1, chunks or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    first = df.schema[order[0]].dataType.simpleString()
+    key = F.unix_micros(order[0]) if first.startswith("timestamp") else F.col(order[0])
+    keyed = df.withColumn("_key", key.cast("double"))
+    cuts = keyed.approxQuantile("_key", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
+    if cuts:
+        splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+        sliced = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice", handleInvalid="keep").transform(keyed)
+    else:
+        sliced = keyed.withColumn("_slice", F.lit(0.0))
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max(value).over(within))
-    per_slice = local.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
-    # One row per slice: the prefix maximum runs over at most ``n`` rows.
+    local = sliced.withColumn("_local", F.max(value).over(within))
+    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    # At most ``n`` rows: the prefix maximum over slices and its broadcast stay that small.
     earlier = per_slice.withColumn(
         "_before", F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_slice", "_before")
     joined = local.join(F.broadcast(earlier), "_slice", "left")
-    return joined.withColumn(out, F.greatest("_local", "_before")).drop("_slice", "_local", "_before")
+    return joined.withColumn(out, F.greatest("_local", "_before")).drop("_key", "_slice", "_local", "_before")
 
 
 def late_events(valid: DataFrame, delay_seconds: int = WATERMARK_SECONDS, chunks: int | None = None) -> DataFrame:
