@@ -112,10 +112,32 @@ def running_max_before(df: DataFrame, order: tuple[str, ...], value: str, out: s
     return joined.withColumn(out, F.greatest("_local", "_before")).drop("_key", "_slice", "_local", "_before")
 
 
-def late_events(valid: DataFrame, delay_seconds: int = WATERMARK_SECONDS, chunks: int | None = None) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it back.
+
+    Used where several branches of one plan consume an expensive input (decoded JSON):
+    the narrow result is stored once in the shared folder the cluster names in
+    ``spark.checkpoint.dir`` instead of being recomputed per branch, and a lost executor
+    does not lose it.  The folder is set from the session only when none is configured.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        from edpulse.sources.layout import shared_root
+
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/edpulse-checkpoints")
+    return df.checkpoint(eager=True)
+
+
+def late_events(valid: DataFrame, delay_seconds: int = WATERMARK_SECONDS, chunks: int | None = None,
+                stored: bool = False) -> DataFrame:
     """Rows arriving more than ``delay_seconds`` behind the greatest arrival time enqueued
-    before them: the rows an event-time watermark of that delay may drop."""
-    scanned = running_max_before(valid.select("seq_no", "event_id", "arrival_time", "enqueued_at"),
+    before them: the rows an event-time watermark of that delay may drop.
+
+    The scan reads its input three times (cut points, slices, slice maxima), so the
+    narrow input is checkpointed first unless ``stored`` says it already is.
+    """
+    narrow = valid.select("seq_no", "event_id", "arrival_time", "enqueued_at")
+    scanned = running_max_before(narrow if stored else cut_lineage(narrow),
                                  ENQUEUE_ORDER, "arrival_time", "max_seen_before", chunks)
     lateness = (F.unix_micros("max_seen_before") - F.unix_micros("arrival_time")) / F.lit(1_000_000.0)
     return (scanned.withColumn("lateness_seconds", lateness)
@@ -192,7 +214,8 @@ def feed_quality(feed: DataFrame, chunks: int | None = None) -> DataFrame:
     Three global aggregates (a classification pass, the number of distinct ids among
     valid rows, the number of late rows) are stacked and folded into one row.
     """
-    classified = classify_feed(feed).withColumn("_ts", parse_event_time("arrival_time"))
+    classified = cut_lineage(classify_feed(feed).select(
+        "seq_no", "enqueued_at", "reason", "event_id", parse_event_time("arrival_time").alias("_ts")))
     decoded_ok = F.col("reason").isNull()
     counts = classified.agg(
         F.count(F.lit(1)).alias("feed_rows"),
@@ -201,9 +224,9 @@ def feed_quality(feed: DataFrame, chunks: int | None = None) -> DataFrame:
         F.count_if(decoded_ok & F.col("_ts").isNull()).alias("time_rejects"),
         F.count_if(decoded_ok & F.col("_ts").isNotNull()).alias("_valid_rows"),
     )
-    valid = valid_events(decode_events(feed))
+    valid = classified.where(decoded_ok & F.col("_ts").isNotNull()).withColumnRenamed("_ts", "arrival_time")
     ids = valid.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.count(F.lit(1)).alias("clean_events"))
-    late = late_events(valid, chunks=chunks).agg(F.count(F.lit(1)).alias("late_rows"))
+    late = late_events(valid, chunks=chunks, stored=True).agg(F.count(F.lit(1)).alias("late_rows"))
     stacked = counts.unionByName(ids, allowMissingColumns=True).unionByName(late, allowMissingColumns=True)
     names = ("feed_rows", "decoded_rows", "malformed_rows", "time_rejects", "_valid_rows", "clean_events", "late_rows")
     one = stacked.agg(*[F.max(c).alias(c) for c in names])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edpulse.operators import events as E
 from edpulse.sources.layout import CLEANED, QUARANTINE, RAW, REPORTING_V2, Layout
-from edpulse.sources.tables import FEED_TABLE, read_source, table_counts, write_table
+from edpulse.sources.tables import FEED_TABLE, read_source, spread, table_counts, write_table
 from edpulse.streaming import events as ST
 
 # Live-view parameters.
@@ -34,7 +34,8 @@ LIVE_WALKOUTS = "live_walkout_monitor"
 
 
 def feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, FEED_TABLE)
+    """The raw feed, spread over the cores when it scans as fewer tasks (see ``spread``)."""
+    return spread(read_source(spark, source_dir, FEED_TABLE))
 
 
 def clean(spark: SparkSession, source_dir: str) -> DataFrame:
