@@ -314,8 +314,15 @@ def demographic_mix(spark: SparkSession, source_dir: str, breakdown_type: str =
 
 def slice_provider_rows(spark: SparkSession, source_dir: str, date_range: tuple[str, str] = SLICE_DATES,
                         region: str = SLICE_REGION, period_type: str = "Monthly") -> DataFrame:
-    """Provider returns narrowed by date range, region and period type, as dashboard filters do."""
-    return C.slice_rows(cleaned(spark, source_dir, PROVIDERS), date_range, region=region, period_type=period_type)
+    """Provider returns narrowed by date range, region and period type, as dashboard filters do.
+
+    The filter is applied to the landed rows before cleaning, which gives the same rows
+    (exact deduplication commutes with a row filter, and cleaning leaves these columns
+    unchanged) and lets the conditions reach the Parquet scan.
+    """
+    landed = C.slice_rows(read_landed(spark, source_dir, PROVIDERS), date_range, region=region,
+                          period_type=period_type)
+    return clean_report(landed, PROVIDERS)
 
 
 # --- source reshaping and data quality -------------------------------------------------------
