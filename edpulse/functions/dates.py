@@ -20,7 +20,7 @@ LENIENT_DATE = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\
 
 # Event time: ISO-8601 date, T or space, hh:mm:ss, an optional fraction of 1 to 6
 # digits, then Z or a +hh:mm / -hh:mm offset.
-EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # English month names, January first, for dates written like "April 2023".
 MONTH_NAMES = (

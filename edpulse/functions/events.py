@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # The eight fields of an attendance event and their types.
 EVENT_FIELDS: tuple[tuple[str, str], ...] = (
@@ -26,10 +25,6 @@ EVENT_FIELDS: tuple[tuple[str, str], ...] = (
 )
 EVENT_FIELD_NAMES = tuple(n for n, _ in EVENT_FIELDS)
 
-EVENT_SCHEMA = StructType(
-    [StructField(n, IntegerType() if t == "int" else StringType(), True) for n, t in EVENT_FIELDS]
-)
-
 # Reasons a feed body is set aside.
 NULL_BODY = "null_body"
 EMPTY_BODY = "empty_body"
@@ -42,6 +37,18 @@ _STRING_TYPES = ("STRING",)
 _INTEGER_TYPES = ("BIGINT",)
 
 
+def parse_whole(b: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else NULL.
+
+    The parser stops after the first value of a text.  The body is therefore parsed as the first
+    element of an array whose second is the body's digest: anything behind the value breaks the
+    array or moves the digest.
+    """
+    mark = F.md5(b.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
+
+
 def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
@@ -62,9 +69,7 @@ def decoded_struct(b: Column, v: Column, types: list[Column]) -> Column:
         else:
             ok = t.isNull() | (t == "VOID") | t.isin(*_STRING_TYPES)
         types_ok = ok if types_ok is None else (types_ok & ok)
-    # The variant parser stops after the first value, so the text must also end where
-    # the object does.
-    whole_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<")) & b.rlike(r"\}\s*$")
+    whole_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
     reason = (
         F.when(b.isNull(), F.lit(NULL_BODY))
         .when(b.rlike(r"^\s*$"), F.lit(EMPTY_BODY))
@@ -82,7 +87,7 @@ def payload_struct(body: Column | str = "body") -> Column:
     """``decoded_struct`` of a body column as one expression (parses the body once per
     reference; use ``decode_payloads`` on DataFrames)."""
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
+    v = parse_whole(b)
     return decoded_struct(b, v, [_field_type(v, name) for name, _ in EVENT_FIELDS])
 
 
@@ -100,7 +105,7 @@ def decode_payloads(df: DataFrame, body: str = "body", keep: tuple[str, ...] = (
     projections into a generator nor pushes filters on its output below it, so a filter on
     ``reason`` cannot copy the parse into itself.  All of it stays in generated code.
     """
-    parsed = df.select(*keep, body, F.try_parse_json(body).alias("_v"))
+    parsed = df.select(*keep, body, parse_whole(F.col(body)).alias("_v"))
     v = F.col("_v")
     typed = parsed.select(*keep, body, "_v", *[_field_type(v, n).alias(f"_t{i}") for i, (n, _) in enumerate(EVENT_FIELDS)])
     decoded = decoded_struct(F.col(body), v, [F.col(f"_t{i}") for i in range(len(EVENT_FIELDS))])

@@ -17,6 +17,9 @@ from edpulse.functions.values import parse_suppressed as _parse_suppressed_col
 
 TOTAL_MARKER = "TOTAL"
 
+# Lineage columns after cleaning: the file a row was read from, and when.
+LINEAGE = ("source_file", "ingested_at")
+
 
 def standardize_columns(df: DataFrame) -> DataFrame:
     """Rename every column to its unique snake_case name (see ``standardize_names``).
@@ -31,13 +34,17 @@ def coerce_date(df: DataFrame, col: str = "report_date") -> DataFrame:
     return coerce_date_column(df, col)
 
 
-def dedup_exact(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (NULL equals NULL).
+def dedup_exact(df: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Drop rows equal in every column but those named in ``apart`` (NULL equals NULL), whose least value stays.
 
     Spark plans this as a hash aggregate on all columns with a map-side partial
     step, so repeated rows collapse before the shuffle.
     """
-    return df.dropDuplicates()
+    others = [c for c in apart if c in df.columns]
+    if not others:
+        return df.dropDuplicates()
+    compared = [c for c in df.columns if c not in others]
+    return df.groupBy(*compared).agg(*[F.min(c).alias(c) for c in others]).select(*df.columns)
 
 
 def drop_total_rows(df: DataFrame, col: str = "org_code", marker: str = TOTAL_MARKER) -> DataFrame:
@@ -66,19 +73,15 @@ def parse_suppressed(df: DataFrame, cols: Iterable[str], fill: float | None = No
     return df.withColumns({c: _parse_suppressed_col(c, fill) for c in cols})
 
 
-def rename_lineage(df: DataFrame) -> DataFrame:
-    """Lineage columns ``_source_file`` / ``_ingested_at`` become ``source_file`` / ``ingested_at``."""
-    return standardize_columns(df)
-
-
 def clean_table(df: DataFrame, date_col: str = "report_date", total_col: str | None = None) -> DataFrame:
     """The cleaning step: snake_case names, lenient date, exact duplicates removed, then
     (for summaries with footers) total rows dropped.
 
     The date cast precedes deduplication, so rows differing only in two unreadable dates
-    merge.  Lineage columns take part in the comparison.
+    merge.  Lineage columns do not take part in the comparison, so the result does not depend on
+    how a table is split into files; a merged row keeps the first file name and stamp.
     """
-    out = dedup_exact(coerce_date(standardize_columns(df), date_col))
+    out = dedup_exact(coerce_date(standardize_columns(df), date_col), apart=LINEAGE)
     if total_col is not None:
         out = drop_total_rows(out, total_col)
     return out

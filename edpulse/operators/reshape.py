@@ -74,10 +74,9 @@ SUPPLEMENTARY_COLUMNS = {
 
 # Key of one wide breakdown row.
 PIVOT_KEY = ("source_report", "basis", "period_label", "report_date", "org_region", "org_name", "org_code")
-MERGED_COLUMNS = ("dimension",) + PIVOT_KEY + ("metric", "value")
 
-# Spark refuses to pivot on more distinct labels than this.
-MAX_PIVOT_LABELS = 10000
+# Column of the cells that have no label.
+UNLABELLED = "unlabelled"
 
 
 def era_of(df: DataFrame) -> str:
@@ -135,17 +134,14 @@ def breakdown_cells(supplementary: DataFrame, activity: DataFrame) -> DataFrame:
     return union_eras([load_breakdown(supplementary, SUPPLEMENTARY), load_breakdown(activity, ACTIVITY)])
 
 
-def pivot_labels(long_df: DataFrame, metric: str = "metric", ids: Sequence[str] = ()) -> list[str]:
-    """The distinct non-empty labels to pivot on, sorted.
+def labelled(metric: str = "metric") -> Column:
+    """The metric label, with one name for cells that have none."""
+    return F.when(F.col(metric).isNull() | (F.col(metric) == ""), F.lit(UNLABELLED)).otherwise(F.col(metric))
 
-    This is the one bounded collect of the package: the label domain of a report, checked
-    against Spark's pivot limit, and never the data itself.
-    """
-    rows = (long_df.select(metric).where(F.col(metric).isNotNull() & (F.col(metric) != ""))
-            .distinct().limit(MAX_PIVOT_LABELS + 1).collect())
-    labels = sorted(r[0] for r in rows)
-    if len(labels) > MAX_PIVOT_LABELS:
-        raise ValueError(f"more than {MAX_PIVOT_LABELS} distinct labels to pivot on")
+
+def pivot_labels(long_df: DataFrame, metric: str = "metric", ids: Sequence[str] = ()) -> list[str]:
+    """The distinct labels to pivot on, sorted: the label domain of a report, never the data itself."""
+    labels = sorted(r[0] for r in long_df.select(labelled(metric)).distinct().collect())
     clash = set(labels) & set(ids)
     if clash:
         raise ValueError(f"labels clash with key columns: {sorted(clash)}")
@@ -158,10 +154,11 @@ def pivot_metrics(long_df: DataFrame, ids: Sequence[str] = PIVOT_KEY, metrics: S
 
     Values are parsed first (suppressed cells become NULL) so that the pivot aggregates
     numbers; a cell reported twice takes the larger value, which is the same as any
-    other choice when cells are unique.  Missing cells are NULL.
+    other choice when cells are unique.  Missing cells are NULL; cells without a label have a
+    column of their own.
     """
     labels = list(metrics) if metrics is not None else pivot_labels(long_df, metric, ids)
-    parsed = long_df.select(*ids, metric, parse_number(value).alias("_v"))
+    parsed = long_df.select(*ids, labelled(metric).alias(metric), parse_number(value).alias("_v"))
     return parsed.groupBy(*ids).pivot(metric, labels).agg(F.max("_v"))
 
 

@@ -21,7 +21,7 @@ from edpulse.operators import ranking as R
 from edpulse.operators import reshape as S
 from edpulse.plans.reports import breakdown_wide, clean_report
 from edpulse.sources.layout import CLEANED, RAW, REPORTING_V1, REPORTING_V2, Layout
-from edpulse.sources.tables import REPORT_DATASETS, read_landed, table_counts, write_table
+from edpulse.sources.tables import REPORT_DATASETS, read_landed, read_layer, table_counts, write_table
 
 # Reporting tables of each generation, in build order.
 REPORTING_V1_TABLES = (
@@ -47,10 +47,6 @@ WIDE_TABLES = {
 MERGED_CELLS_TABLE = "ecds_breakdown_cells"
 
 
-def _layer_table(spark: SparkSession, layout: Layout, layer: str, name: str) -> DataFrame:
-    return spark.table(layout.table(layer, name))
-
-
 def bronze_batch_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
                         at: dt.datetime | None = None) -> DataFrame:
     """Land the six raw report tables unchanged with ``_source_file`` and ``_ingested_at``,
@@ -72,13 +68,13 @@ def silver_batch_clean(spark: SparkSession, source_dir: str, root: str | None =
         bronze_batch_ingest(spark, source_dir, root)
     written = {}
     for source, name in REPORT_DATASETS.items():
-        raw = _layer_table(spark, layout, RAW, name)
+        raw = read_layer(spark, layout, RAW, name)
         written[name] = write_table(clean_report(raw, source), layout, CLEANED, name)
     return table_counts(written)
 
 
 def _cleaned(spark: SparkSession, layout: Layout, source: str) -> DataFrame:
-    return _layer_table(spark, layout, CLEANED, REPORT_DATASETS[source])
+    return read_layer(spark, layout, CLEANED, REPORT_DATASETS[source])
 
 
 def _merged(spark: SparkSession, layout: Layout) -> DataFrame:

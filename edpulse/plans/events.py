@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edpulse.operators import events as E
 from edpulse.sources.layout import CLEANED, QUARANTINE, RAW, REPORTING_V2, Layout
-from edpulse.sources.tables import FEED_TABLE, read_source, spread, table_counts, write_table
+from edpulse.sources.tables import FEED_TABLE, read_layer, read_source, source_path, table_counts, write_table
 from edpulse.streaming import events as ST
 
 # Live-view parameters.
@@ -28,14 +28,16 @@ RAW_EVENTS = "ae_events_stream"
 CLEAN_EVENTS = "ae_events_stream"
 BOUNDED_EVENTS = "ae_events_dedup_bounded"
 REJECTED_BODIES = "ae_event_feed_rejects"
+BATCH_REJECTS = "ae_event_feed_batch_rejects"
 LIVE_SNAPSHOT = "live_ae_events"
 LIVE_COUNTS = "live_event_counts"
 LIVE_WALKOUTS = "live_walkout_monitor"
 
 
-def feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw feed, spread over the cores when it scans as fewer tasks (see ``spread``)."""
-    return spread(read_source(spark, source_dir, FEED_TABLE))
+def feed(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw feed, dealt out to ``partitions`` tasks if given (for a feed stored as a few large row groups)."""
+    rows = read_source(spark, source_dir, FEED_TABLE)
+    return rows.repartition(partitions) if partitions else rows
 
 
 def clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def decode_event_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 def malformed_payload_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every feed row whose body cannot be decoded, with the reason, written to the quarantine table."""
     layout = Layout.for_source(spark, source_dir, root)
-    return write_table(E.quarantine(feed(spark, source_dir)), layout, QUARANTINE, REJECTED_BODIES)
+    return write_table(E.quarantine(feed(spark, source_dir)), layout, QUARANTINE, BATCH_REJECTS)
 
 
 def event_time_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def walkout_alerts(spark: SparkSession, source_dir: str, threshold: float = WALK
 
 def _feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = feed(spark, source_dir).schema
-    return ST.read_feed_stream(spark, source_dir, f"{FEED_TABLE}.parquet", schema)
+    return ST.read_feed_stream(spark, source_path(source_dir, FEED_TABLE), schema)
 
 
 def land_event_stream(spark: SparkSession, source_dir: str, layout: Layout) -> list[ST.RunReport]:
@@ -132,7 +134,7 @@ def land_event_stream(spark: SparkSession, source_dir: str, layout: Layout) -> l
 
 
 def _raw_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    raw = spark.table(layout.table(RAW, RAW_EVENTS))
+    raw = read_layer(spark, layout, RAW, RAW_EVENTS)
     return spark.readStream.schema(raw.schema).parquet(layout.path(RAW, RAW_EVENTS))
 
 
@@ -147,7 +149,7 @@ def event_stream_bronze_ingest(spark: SparkSession, source_dir: str, root: str |
     and counted.  Returns the raw event table."""
     layout = Layout.for_source(spark, source_dir, root)
     land_event_stream(spark, source_dir, layout)
-    return spark.table(layout.table(RAW, RAW_EVENTS))
+    return read_layer(spark, layout, RAW, RAW_EVENTS)
 
 
 def event_stream_silver_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -156,7 +158,7 @@ def event_stream_silver_dedup(spark: SparkSession, source_dir: str, root: str |
     layout = Layout.for_source(spark, source_dir, root)
     land_event_stream(spark, source_dir, layout)
     clean_event_stream(spark, layout)
-    return spark.table(layout.table(CLEANED, CLEAN_EVENTS))
+    return read_layer(spark, layout, CLEANED, CLEAN_EVENTS)
 
 
 def dedup_events_within_watermark(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -166,38 +168,40 @@ def dedup_events_within_watermark(spark: SparkSession, source_dir: str, root: st
     land_event_stream(spark, source_dir, layout)
     deduped = ST.dedup_events_bounded(ST.timed_events(_raw_stream(spark, layout)))
     ST.run_available_now(deduped, layout, CLEANED, BOUNDED_EVENTS, "bounded_dedup")
-    return spark.table(layout.table(CLEANED, BOUNDED_EVENTS))
+    return read_layer(spark, layout, CLEANED, BOUNDED_EVENTS)
 
 
 def _monitor(spark: SparkSession, source_dir: str, root: str | None, bucket: str, by: tuple[str, ...],
-             table: str, columns: tuple[str, ...]) -> DataFrame:
+             table: str, columns: tuple[str, ...], feed_ended: bool) -> DataFrame:
     layout = Layout.for_source(spark, source_dir, root)
     land_event_stream(spark, source_dir, layout)
     clean_event_stream(spark, layout)
-    cleaned = spark.table(layout.table(CLEANED, CLEAN_EVENTS))
+    cleaned = read_layer(spark, layout, CLEANED, CLEAN_EVENTS)
     events = spark.readStream.schema(cleaned.schema).parquet(layout.path(CLEANED, CLEAN_EVENTS))
-    beats_path = ST.write_heartbeat(spark, layout)
-    beats = spark.readStream.schema(ST.HEARTBEAT_SCHEMA).parquet(beats_path)
-    counted = ST.windowed_event_stream(events, beats, bucket, by).select(*columns)
+    ends = spark.readStream.schema(ST.END_SCHEMA).parquet(ST.write_end_marker(cleaned, layout, table, feed_ended))
+    counted = ST.windowed_event_stream(events, ends, bucket, by).select(*columns)
     ST.run_available_now(counted, layout, REPORTING_V2, table, table)
-    return spark.table(layout.table(REPORTING_V2, table))
+    return read_layer(spark, layout, REPORTING_V2, table)
 
 
-def live_event_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Streaming event counts per 15-minute window, each emitted once when the watermark closes it."""
+def live_event_counts(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = True) -> DataFrame:
+    """Streaming event counts per 15-minute window, each emitted once when the watermark closes it.
+
+    Pass ``feed_ended=False`` while more events are to come; the last windows then stay open.
+    """
     return _monitor(spark, source_dir, root, QUARTER_HOUR, (), LIVE_COUNTS,
-                    ("window_start", "window_end", "events")).withColumnRenamed("events", "event_count")
+                    ("window_start", "window_end", "events"), feed_ended).withColumnRenamed("events", "event_count")
 
 
-def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Streaming walk-out counts per provider and hour, each window emitted once when closed."""
+def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = True) -> DataFrame:
+    """Streaming walk-out counts per provider and hour, each window emitted once when closed (see ``live_event_counts``)."""
     return _monitor(spark, source_dir, root, HOURLY, ("org_code",), LIVE_WALKOUTS,
-                    ("org_code", "window_start", "window_end", "events", "walkouts", "walkout_pct"))
+                    ("org_code", "window_start", "window_end", "events", "walkouts", "walkout_pct"), feed_ended)
 
 
 def snapshot_live_events(spark: SparkSession, layout: Layout) -> DataFrame:
     """Freeze the cleaned event table as ``live_ae_events``, replacing the previous snapshot."""
-    return write_table(spark.table(layout.table(CLEANED, CLEAN_EVENTS)), layout, REPORTING_V2, LIVE_SNAPSHOT)
+    return write_table(read_layer(spark, layout, CLEANED, CLEAN_EVENTS), layout, REPORTING_V2, LIVE_SNAPSHOT)
 
 
 def live_events_snapshot(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -216,9 +220,9 @@ def event_refresh_run(spark: SparkSession, source_dir: str, root: str | None = N
     clean_event_stream(spark, layout)
     snapshot_live_events(spark, layout)
     parts = [
-        ("raw", RAW_EVENTS, spark.table(layout.table(RAW, RAW_EVENTS))),
-        ("cleaned", CLEAN_EVENTS, spark.table(layout.table(CLEANED, CLEAN_EVENTS))),
-        ("reporting", LIVE_SNAPSHOT, spark.table(layout.table(REPORTING_V2, LIVE_SNAPSHOT))),
+        ("raw", RAW_EVENTS, read_layer(spark, layout, RAW, RAW_EVENTS)),
+        ("cleaned", CLEAN_EVENTS, read_layer(spark, layout, CLEANED, CLEAN_EVENTS)),
+        ("reporting", LIVE_SNAPSHOT, read_layer(spark, layout, REPORTING_V2, LIVE_SNAPSHOT)),
     ]
     out = None
     for layer, name, df in parts:

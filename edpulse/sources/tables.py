@@ -43,18 +43,6 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "pa
     return reader.load(source_path(source_dir, table) if fmt == "parquet" else f"{source_dir.rstrip('/')}/{table}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A feed written as a few large row groups scans as a few tasks, which leaves CPU-heavy
-    per-row work (JSON decoding) on one core.  Only then is it round-robin repartitioned
-    to the default parallelism; a scan of many files keeps its own splits and no shuffle
-    is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV extracts with a header row; headers are kept verbatim."""
     reader = spark.read.option("header", "true")
@@ -123,7 +111,12 @@ def write_table(df: DataFrame, layout: Layout, layer: str, name: str,
         writer = writer.partitionBy(*parts)
     full = layout.table(layer, name)
     writer.saveAsTable(full)
-    return spark.table(full)
+    return read_layer(spark, layout, layer, name)
+
+
+def read_layer(spark: SparkSession, layout: Layout, layer: str, name: str) -> DataFrame:
+    """A layer table of this root, read by its path: catalog names are shared by all roots."""
+    return spark.read.parquet(layout.path(layer, name))
 
 
 def table_counts(tables: dict[str, DataFrame], name_col: str = "table_name",

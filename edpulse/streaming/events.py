@@ -28,7 +28,7 @@ from edpulse.functions.values import percent_of
 from edpulse.sources.layout import CONTROL, Layout
 from edpulse.sources.tables import INGESTED_AT, ensure_schema, register_external
 
-HEARTBEAT_SCHEMA = StructType([StructField("beat_at", TimestampType(), False)])
+END_SCHEMA = StructType([StructField("ended_at", TimestampType(), True)])
 
 
 @dataclass
@@ -41,13 +41,15 @@ class RunReport:
     metrics: dict[str, int] = field(default_factory=dict)
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                     fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed files matching ``pattern`` in ``folder`` (any file format Spark reads)."""
-    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", pattern)
+def read_feed_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a feed stored as one file or as a folder of files, to which more may be added."""
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # As a glob the path may name a file; a plain streaming path must be a folder.
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_available_now(df: DataFrame, layout: Layout, layer: str, name: str, checkpoint: str,
@@ -122,31 +124,32 @@ def dedup_events_bounded(events: DataFrame, key: str = "event_id", delay: str =
     return events.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark([key])
 
 
-def write_heartbeat(spark: SparkSession, layout: Layout, name: str = "heartbeats") -> str:
-    """Append one heartbeat stamped with the job's clock to the control folder; return the folder.
+def write_end_marker(events: DataFrame, layout: Layout, name: str, ended: bool) -> str:
+    """The folder of end markers of one monitor, with a new marker if the feed has ended.
 
-    A windowed stream closes a window only when later event time arrives.  The heartbeat
-    is that later time when the feed is idle, so every window that ended more than the
-    watermark delay ago is emitted.
+    A windowed stream closes a window only when later event time arrives.  While the feed goes on,
+    its own events do that.  After its end, a marker two hours behind the last event closes the
+    windows that are still open; events that come after it would be late.
     """
-    path = layout.path(CONTROL, name)
-    spark.range(1).select(F.current_timestamp().alias("beat_at")).write.mode("append").parquet(path)
+    path = layout.path(CONTROL, f"{name}_ends")
+    last = events.agg((F.max("arrival_time") + F.expr("INTERVAL 2 HOURS")).alias("ended_at")).filter("ended_at IS NOT NULL")
+    last.filter(F.lit(ended)).write.mode("append").parquet(path)
     return path
 
 
-def windowed_event_stream(events: DataFrame, heartbeats: DataFrame | None, bucket: str, by: tuple[str, ...] = (),
+def windowed_event_stream(events: DataFrame, ends: DataFrame | None, bucket: str, by: tuple[str, ...] = (),
                           delay: str = WATERMARK_DELAY) -> DataFrame:
     """Tumbling-window counts of a cleaned event stream, each window emitted once, when the
     watermark passes its end.  Walk-outs are counted alongside."""
     rows = events.select("arrival_time", *by, "disposition", F.lit(True).alias("_is_event"))
-    if heartbeats is not None:
-        beats = heartbeats.select(
-            F.col("beat_at").alias("arrival_time"),
+    if ends is not None:
+        marks = ends.select(
+            F.col("ended_at").alias("arrival_time"),
             *[F.lit(None).cast("string").alias(c) for c in by],
             F.lit(None).cast("string").alias("disposition"),
             F.lit(False).alias("_is_event"),
         )
-        rows = rows.unionByName(beats)
+        rows = rows.unionByName(marks)
     counted = (rows.withWatermark("arrival_time", delay)
                .groupBy(F.window("arrival_time", bucket).alias("window"), *by)
                .agg(F.count_if("_is_event").alias("events"),
