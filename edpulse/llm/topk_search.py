@@ -45,25 +45,41 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         squared = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * x @ pivots.T
         return np.sqrt(np.maximum(squared, 0))
 
-    table, asked = distances(vectors), distances(queries)
+    table, asked = distances(vectors).T.astype(np.float32, order="C"), distances(queries).astype(np.float32)
     norms = (vectors * vectors).sum(1)
+    # Scores of this size are exact in single precision too, at half the memory traffic.
+    if norms.max() < 2.0 ** 23 and (queries * queries).sum(1).max() < 2.0 ** 23:
+        vectors, queries = vectors.astype(np.float32), queries.astype(np.float32)
+    apart, gap = np.empty_like(table[0]), np.empty_like(table[0])
     for row, query in enumerate(queries):
-        apart = np.zeros(len(vectors))
-        for p in range(len(pivots)):
-            np.maximum(apart, np.abs(table[:, p] - asked[row, p]), out=apart)
+        apart[:] = 0
+        for pivot, distance in zip(table, asked[row]):
+            np.maximum(apart, np.abs(np.subtract(pivot, distance, out=gap), out=gap), out=apart)
         size = float(query @ query)
         # Rounding of the distances must never hide a candidate.
-        bound = (size + norms - apart * apart) / 2 + 1e-9 * (size + norms) + 1e-3
-        order = np.argsort(-bound)
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), step):
-            if len(best) == k and bound[order[at]] < scores[-1]:
-                break
-            some = order[at:at + step]
+        sure = np.maximum(apart * (1 - 1e-5) - 1e-5 * np.sqrt(size + norms), 0)
+        bound = (size + norms - sure * sure) / 2 + 1e-3
+        best, scores, left = np.zeros(0, np.int64), np.zeros(0), np.arange(len(ids))
+        many = step
+        while len(left):
+            # The candidates with the highest bounds come next; those that can't enter any more are dropped.
+            if len(left) > many:
+                split = np.argpartition(-bound[left], many)
+                some, left = left[split[:many]], left[split[many:]]
+            else:
+                some, left = left, left[:0]
             some = some[ids[some] != query_ids[row]]
-            best, scores = np.r_[best, ids[some]], np.r_[scores, vectors[some] @ query]
+            # Picking out most rows would cost more than multiplying all of them.
+            found = (vectors @ query)[some] if 8 * len(some) > len(ids) else vectors[some] @ query
+            best, scores = np.r_[best, ids[some]], np.r_[scores, found]
+            if len(scores) > k:
+                enough = scores >= np.partition(scores, -k)[-k]
+                best, scores = best[enough], scores[enough]
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
+            if len(best) == k:
+                left = left[bound[left] >= scores[-1]]
+            many *= 2
         yield int(query_ids[row]), best, scores.astype(np.int64)
 
 
@@ -81,21 +97,21 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     whole = checkpointed(
         vectors.filter(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & F.coalesce(sound, F.lit(False)))
         .select(F.col(id_col).cast("bigint").alias("id"), parts.alias("vector"), is_query.alias("asks")).dropDuplicates(["id"]))
-    count, width, largest = whole.agg(
-        F.count("*"), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs)))).first()
-    if not count:
+    count, n_queries, width, largest = whole.agg(
+        F.count("*"), F.count_if("asks"), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs)))).first()
+    if not n_queries:
         return vectors.sparkSession.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score bigint")
     if largest * largest * width >= _EXACT:
         raise ValueError("vector components are too large for exact integer scores")
     sample = np.array([r[0] for r in whole.orderBy(F.xxhash64("id")).limit(2000).select("vector").collect()])
     chosen = pivot_rows(sample, pivots)
 
-    def blocks(rows: DataFrame, size: int, number: str) -> tuple[DataFrame, int]:
-        parts = -(-max(count, 1) // size)
+    def blocks(rows: DataFrame, total: int, size: int, number: str) -> tuple[DataFrame, int]:
+        parts = -(-total // size)
         return rows.withColumn(number, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
 
-    candidates, n_candidates = blocks(whole.select("id", "vector"), CANDIDATE_BLOCK, "block")
-    asking, n_asking = blocks(whole.filter("asks").select("id", "vector"), QUERY_BLOCK, "query_block")
+    candidates, n_candidates = blocks(whole.select("id", "vector"), count, CANDIDATE_BLOCK, "block")
+    asking, n_asking = blocks(whole.filter("asks").select("id", "vector"), n_queries, QUERY_BLOCK, "query_block")
     # Every block of queries meets every block of candidates in one group.
     candidates = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_asking - 1))))
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1))))
