@@ -79,7 +79,7 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
             best, scores = best[top], scores[top]
             if len(best) == k:
                 left = left[bound[left] >= scores[-1]]
-            many *= 2
+            many *= 16
         yield int(query_ids[row]), best, scores.astype(np.int64)
 
 
