@@ -181,8 +181,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", mos
     Rows without a language or text are left out.  Without any rows there is nothing to learn: an error.
     """
     usable = labelled.filter(F.col(lang_col).isNotNull() & F.length(text_col).between(1, most_chars))
-    rows = (usable.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .orderBy(F.xxhash64("text"), "lang").limit(most_texts).collect())
+    hashed = usable.select(F.xxhash64(text_col).alias("place"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    # Only hashes are compared over the whole table; texts leave their tasks once they are chosen.
+    last = hashed.select("place").distinct().orderBy("place").limit(most_texts).agg(F.max("place")).first()[0]
+    rows = hashed.filter(F.col("place") <= last).groupBy("place").agg(F.min(F.struct("text", "lang")).alias("row")) if last is not None else None
+    rows = [] if rows is None else [r["row"] for r in rows.orderBy("place").collect()]
     if not rows:
         raise ValueError("no text with a known language to learn from")
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
