@@ -37,16 +37,18 @@ _STRING_TYPES = ("STRING",)
 _INTEGER_TYPES = ("BIGINT",)
 
 
-def parse_whole(b: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else NULL.
+def marked_body(b: Column) -> Column:
+    """A text parsed as the first element of an array whose second is the text's digest.
 
-    The parser stops after the first value of a text.  The body is therefore parsed as the first
-    element of an array whose second is the body's digest: anything behind the value breaks the
-    array or moves the digest.
+    The parser stops after the first value of a text; here anything behind it breaks the array or
+    moves the digest.
     """
-    mark = F.md5(b.cast("binary"))
-    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), F.md5(b.cast("binary")), F.lit('"]')))
+
+
+def whole_value(b: Column, marked: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else NULL (see ``marked_body``)."""
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == F.md5(b.cast("binary")), F.variant_get(marked, "$[0]", "variant"))
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -87,7 +89,7 @@ def payload_struct(body: Column | str = "body") -> Column:
     """``decoded_struct`` of a body column as one expression (parses the body once per
     reference; use ``decode_payloads`` on DataFrames)."""
     b = F.col(body) if isinstance(body, str) else body
-    v = parse_whole(b)
+    v = whole_value(b, marked_body(b))
     return decoded_struct(b, v, [_field_type(v, name) for name, _ in EVENT_FIELDS])
 
 
@@ -105,7 +107,8 @@ def decode_payloads(df: DataFrame, body: str = "body", keep: tuple[str, ...] = (
     projections into a generator nor pushes filters on its output below it, so a filter on
     ``reason`` cannot copy the parse into itself.  All of it stays in generated code.
     """
-    parsed = df.select(*keep, body, parse_whole(F.col(body)).alias("_v"))
+    marked = df.select(*keep, body, marked_body(F.col(body)).alias("_marked"))
+    parsed = marked.select(*keep, body, whole_value(F.col(body), F.col("_marked")).alias("_v"))
     v = F.col("_v")
     typed = parsed.select(*keep, body, "_v", *[_field_type(v, n).alias(f"_t{i}") for i, (n, _) in enumerate(EVENT_FIELDS)])
     decoded = decoded_struct(F.col(body), v, [F.col(f"_t{i}") for i in range(len(EVENT_FIELDS))])
