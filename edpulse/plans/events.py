@@ -8,11 +8,11 @@ arrival time, one per event id, the earliest-enqueued copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edpulse.operators import events as E
-from edpulse.sources.layout import CLEANED, QUARANTINE, RAW, REPORTING_V2, Layout
+from edpulse.sources.layout import CLEANED, CONTROL, QUARANTINE, RAW, REPORTING_V2, Layout
 from edpulse.sources.tables import FEED_TABLE, read_layer, read_source, source_path, table_counts, write_table
 from edpulse.streaming import events as ST
 
@@ -29,6 +29,11 @@ CLEAN_EVENTS = "ae_events_stream"
 BOUNDED_EVENTS = "ae_events_dedup_bounded"
 REJECTED_BODIES = "ae_event_feed_rejects"
 BATCH_REJECTS = "ae_event_feed_batch_rejects"
+REJECTED_TIMES = "ae_event_time_rejects"
+BOUNDED_REJECTED_TIMES = "ae_event_time_rejects_bounded"
+RUN_LOG = "ae_event_runs"
+RUN_LOG_SCHEMA = ("week_start date, feed_rows bigint, landed_rows bigint, malformed_rows bigint, time_rejects bigint, "
+                  "cleaned_rows bigint, last_landed int, last_cleaned int")
 LIVE_SNAPSHOT = "live_ae_events"
 LIVE_COUNTS = "live_event_counts"
 LIVE_WALKOUTS = "live_walkout_monitor"
@@ -124,57 +129,104 @@ def _feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return ST.read_feed_stream(spark, source_path(source_dir, FEED_TABLE), schema)
 
 
-def land_event_stream(spark: SparkSession, source_dir: str, layout: Layout) -> list[ST.RunReport]:
-    """Land new feed rows in the raw event table and rejected bodies in the quarantine table."""
-    landed = ST.run_available_now(ST.landed_events(_feed_stream(spark, source_dir)), layout, RAW, RAW_EVENTS,
-                                  "raw_events")
-    rejected = ST.run_available_now(ST.rejected_bodies(_feed_stream(spark, source_dir)), layout, QUARANTINE,
-                                    REJECTED_BODIES, "rejected_bodies")
-    return [landed, rejected]
+def land_event_stream(stream: DataFrame, layout: Layout) -> None:
+    """Land new rows of a feed, given as any streaming DataFrame with the feed's columns, in the
+    raw event table, and rejected bodies in the quarantine table."""
+    landed, rejected = layout.path(RAW, RAW_EVENTS), layout.path(QUARANTINE, REJECTED_BODIES)
+    ST.run_batches(stream, layout, "raw_events", lambda batch, n: ST.land_batch(batch, n, landed, rejected))
+    ST.register(stream.sparkSession, layout, RAW, RAW_EVENTS)
+    ST.register(stream.sparkSession, layout, QUARANTINE, REJECTED_BODIES)
 
 
-def _raw_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    raw = read_layer(spark, layout, RAW, RAW_EVENTS)
-    return spark.readStream.schema(raw.schema).parquet(layout.path(RAW, RAW_EVENTS))
+def clean_event_stream(spark: SparkSession, layout: Layout, table: str = CLEAN_EVENTS, rejects: str = REJECTED_TIMES,
+                       within: str | None = None) -> None:
+    """Append the first copies of newly landed events to a cleaned table (see ``streaming.events.clean_batch``)."""
+    path = layout.path(RAW, RAW_EVENTS)
+    raw = spark.readStream.schema(read_layer(spark, layout, RAW, RAW_EVENTS).schema).parquet(path)
+    cleaned, rejected = layout.path(CLEANED, table), layout.path(QUARANTINE, rejects)
+    ST.run_batches(raw, layout, table, lambda batch, n: ST.clean_batch(batch, n, cleaned, rejected, within))
+    ST.register(spark, layout, CLEANED, table)
+    ST.register(spark, layout, QUARANTINE, rejects)
 
 
-def clean_event_stream(spark: SparkSession, layout: Layout) -> ST.RunReport:
-    """Parse arrival times, apply the watermark and append first copies to the cleaned table."""
-    deduped = ST.dedup_events(ST.timed_events(_raw_stream(spark, layout)))
-    return ST.run_available_now(deduped, layout, CLEANED, CLEAN_EVENTS, "clean_events")
+def stored_events(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
+    """The event columns of a streamed table."""
+    return read_layer(spark, layout, layer, table).select(*ST.EVENT_COLUMNS)
+
+
+def log_event_run(stream: DataFrame, layout: Layout) -> DataFrame:
+    """Land and clean what is new in a feed and add a row to the run log if there was anything.
+
+    The counts come from the stored batches that no earlier log row covers, so a run that
+    stopped before it could write its row is counted in the next one.  ``week_start`` is the
+    Monday of the earliest feed row.  Returns the whole log.
+    """
+    spark = stream.sparkSession
+    land_event_stream(stream, layout)
+    clean_event_stream(spark, layout)
+    path = layout.path(CONTROL, RUN_LOG)
+    spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("append").parquet(path)
+    done = spark.read.parquet(path).agg(F.coalesce(F.max("last_landed"), F.lit(-1)).alias("landed"),
+                                        F.coalesce(F.max("last_cleaned"), F.lit(-1)).alias("cleaned")).first()
+    rows = None
+    for kind, layer, table, last in (
+        ("landed_rows", RAW, RAW_EVENTS, done.landed),
+        ("malformed_rows", QUARANTINE, REJECTED_BODIES, done.landed),
+        ("time_rejects", QUARANTINE, REJECTED_TIMES, done.cleaned),
+        ("cleaned_rows", CLEANED, CLEAN_EVENTS, done.cleaned),
+    ):
+        new = read_layer(spark, layout, layer, table).where(F.col(ST.BATCH_ID) > last)
+        new = new.select(F.lit(kind).alias("kind"), ST.BATCH_ID, "enqueued_at")
+        rows = new if rows is None else rows.unionByName(new)
+
+    def count(*kinds: str) -> Column:
+        return F.count_if(F.col("kind").isin(*kinds))
+
+    def last_batch(*kinds: str) -> Column:
+        return F.max(F.when(F.col("kind").isin(*kinds), F.col(ST.BATCH_ID)))
+
+    run = rows.agg(
+        F.to_date(F.date_trunc("week", F.min("enqueued_at"))).alias("week_start"),
+        count("landed_rows", "malformed_rows").alias("feed_rows"),
+        *[count(kind).alias(kind) for kind in ("landed_rows", "malformed_rows", "time_rejects", "cleaned_rows")],
+        last_batch("landed_rows", "malformed_rows").alias("last_landed"),
+        last_batch("time_rejects", "cleaned_rows").alias("last_cleaned"),
+    )
+    run.where(F.col("feed_rows") > 0).write.mode("append").parquet(path)
+    ST.register(spark, layout, CONTROL, RUN_LOG)
+    return read_layer(spark, layout, CONTROL, RUN_LOG).drop("last_landed", "last_cleaned")
 
 
 def event_stream_bronze_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Land the feed as a stream: decoded, stamped, redeliveries kept, malformed bodies skipped
     and counted.  Returns the raw event table."""
     layout = Layout.for_source(spark, source_dir, root)
-    land_event_stream(spark, source_dir, layout)
-    return read_layer(spark, layout, RAW, RAW_EVENTS)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
+    return stored_events(spark, layout, RAW, RAW_EVENTS)
 
 
 def event_stream_silver_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Clean landed events as a stream: valid arrival time, 10-minute watermark, one row per
     event id across batches and restarts.  Returns the cleaned event table."""
     layout = Layout.for_source(spark, source_dir, root)
-    land_event_stream(spark, source_dir, layout)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
     clean_event_stream(spark, layout)
-    return read_layer(spark, layout, CLEANED, CLEAN_EVENTS)
+    return stored_events(spark, layout, CLEANED, CLEAN_EVENTS)
 
 
 def dedup_events_within_watermark(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Drop redeliveries within the 10-minute watermark with bounded state (an id reused much
+    """Drop redeliveries, remembering ids for 10 minutes of event time only (an id reused much
     later may appear again).  Returns the appended table."""
     layout = Layout.for_source(spark, source_dir, root)
-    land_event_stream(spark, source_dir, layout)
-    deduped = ST.dedup_events_bounded(ST.timed_events(_raw_stream(spark, layout)))
-    ST.run_available_now(deduped, layout, CLEANED, BOUNDED_EVENTS, "bounded_dedup")
-    return read_layer(spark, layout, CLEANED, BOUNDED_EVENTS)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
+    clean_event_stream(spark, layout, BOUNDED_EVENTS, BOUNDED_REJECTED_TIMES, within=E.WATERMARK_DELAY)
+    return stored_events(spark, layout, CLEANED, BOUNDED_EVENTS)
 
 
 def _monitor(spark: SparkSession, source_dir: str, root: str | None, bucket: str, by: tuple[str, ...],
              table: str, columns: tuple[str, ...], feed_ended: bool) -> DataFrame:
     layout = Layout.for_source(spark, source_dir, root)
-    land_event_stream(spark, source_dir, layout)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
     clean_event_stream(spark, layout)
     cleaned = read_layer(spark, layout, CLEANED, CLEAN_EVENTS)
     events = spark.readStream.schema(cleaned.schema).parquet(layout.path(CLEANED, CLEAN_EVENTS))
@@ -201,13 +253,13 @@ def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None
 
 def snapshot_live_events(spark: SparkSession, layout: Layout) -> DataFrame:
     """Freeze the cleaned event table as ``live_ae_events``, replacing the previous snapshot."""
-    return write_table(read_layer(spark, layout, CLEANED, CLEAN_EVENTS), layout, REPORTING_V2, LIVE_SNAPSHOT)
+    return write_table(stored_events(spark, layout, CLEANED, CLEAN_EVENTS), layout, REPORTING_V2, LIVE_SNAPSHOT)
 
 
 def live_events_snapshot(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The cleaned event table frozen as the reporting table ``live_ae_events``."""
     layout = Layout.for_source(spark, source_dir, root)
-    land_event_stream(spark, source_dir, layout)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
     clean_event_stream(spark, layout)
     return snapshot_live_events(spark, layout)
 
@@ -216,7 +268,7 @@ def event_refresh_run(spark: SparkSession, source_dir: str, root: str | None = N
     """Land new feed rows, clean and deduplicate them, then rebuild the snapshot; each stage
     resumes from its checkpoint, so the run is safe to repeat after any stop."""
     layout = Layout.for_source(spark, source_dir, root)
-    land_event_stream(spark, source_dir, layout)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
     clean_event_stream(spark, layout)
     snapshot_live_events(spark, layout)
     parts = [

@@ -4,41 +4,32 @@ Chain: feed -> raw event table (decoded, stamped, redeliveries kept) ->
 cleaned event table (valid arrival time, 10-minute watermark, one row per
 event id) -> live monitors (windowed counts emitted once per closed window).
 
-Every query appends to a Parquet table through the file sink and keeps its
-progress in a checkpoint, so a stopped run resumes without loss or
-duplication, and a run that finds nothing new appends nothing.  Queries run
-with ``availableNow``: they process what is there and stop, which suits a
-scheduled refresh; the same plans run continuously with another trigger.
+Landing and cleaning write each micro-batch to a folder of its own,
+``<table>/batch_id=<n>``.  A batch that is repeated after a stop replaces its own
+folder, so nothing is lost or stored twice, and the tables tell what each batch
+did.  Queries run with ``availableNow``: they process what is there and stop,
+which suits a scheduled refresh.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from edpulse.functions.dates import parse_event_time
 from edpulse.functions.events import EVENT_FIELD_NAMES
-from edpulse.operators.events import WALKOUT, WATERMARK_DELAY, classify_feed
+from edpulse.operators.events import FEED_KEYS, WALKOUT, WATERMARK_DELAY, classify_feed, first_copies
 from edpulse.functions.values import percent_of
 from edpulse.sources.layout import CONTROL, Layout
 from edpulse.sources.tables import INGESTED_AT, ensure_schema, register_external
 
 END_SCHEMA = StructType([StructField("ended_at", TimestampType(), True)])
-
-
-@dataclass
-class RunReport:
-    """What one ``availableNow`` run of a streaming query did, from its progress reports."""
-
-    name: str
-    batches: int = 0
-    input_rows: int = 0
-    metrics: dict[str, int] = field(default_factory=dict)
+BATCH_ID = "batch_id"
+EVENT_COLUMNS = (*EVENT_FIELD_NAMES, INGESTED_AT)
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -52,76 +43,94 @@ def read_feed_stream(spark: SparkSession, path: str, schema: StructType, fmt: st
     return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
-def run_available_now(df: DataFrame, layout: Layout, layer: str, name: str, checkpoint: str,
-                      output_mode: str = "append") -> RunReport:
+def run_available_now(df: DataFrame, layout: Layout, layer: str, name: str, checkpoint: str) -> None:
     """Append whatever is new to the table ``layer.name`` and stop; resume from ``checkpoint`` next time."""
-    spark = df.sparkSession
+    path = layout.path(layer, name)
+    (df.writeStream.format("parquet").outputMode("append")
+     .option("checkpointLocation", layout.checkpoint(checkpoint))
+     .trigger(availableNow=True).start(path).awaitTermination())
+    register(df.sparkSession, layout, layer, name)
+
+
+def run_batches(df: DataFrame, layout: Layout, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Pass whatever is new to ``process`` in micro-batches and stop; resume from ``checkpoint`` next time."""
+    (df.writeStream.foreachBatch(process)
+     .option("checkpointLocation", layout.checkpoint(checkpoint))
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def register(spark: SparkSession, layout: Layout, layer: str, name: str) -> None:
+    """Name a streamed table in the catalog."""
     ensure_schema(spark, layout.schema(layer))
     path = layout.path(layer, name)
-    query: StreamingQuery = (
-        df.writeStream.format("parquet").outputMode(output_mode)
-        .option("checkpointLocation", layout.checkpoint(checkpoint))
-        .trigger(availableNow=True)
-        .start(path)
-    )
-    query.awaitTermination()
-    register_external(spark, layout.table(layer, name), path, df.schema)
-    report = RunReport(name=f"{layer}.{name}")
-    for progress in query.recentProgress:
-        p = progress if isinstance(progress, dict) else json.loads(progress.json)
-        report.batches += 1
-        report.input_rows += int(p.get("numInputRows", 0) or 0)
-        for observed in (p.get("observedMetrics") or {}).values():
-            values = observed.asDict() if hasattr(observed, "asDict") else observed
-            for k, v in values.items():
-                report.metrics[k] = report.metrics.get(k, 0) + int(v or 0)
-    return report
-
-
-def landed_events(feed: DataFrame) -> DataFrame:
-    """Decodable feed rows as raw events: the eight fields (arrival time still text) and a
-    landing stamp; malformed bodies are counted in the ``malformed`` metric and skipped."""
-    classified = classify_feed(feed).observe(
-        "landing",
-        F.count_if(F.col("reason").isNull()).alias("landed"),
-        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
-    )
-    return (classified.where(F.col("reason").isNull())
-            .select(*EVENT_FIELD_NAMES, F.current_timestamp().alias(INGESTED_AT)))
-
-
-def rejected_bodies(feed: DataFrame) -> DataFrame:
-    """Feed rows whose body cannot be decoded, with the reason (for the quarantine table)."""
-    return (classify_feed(feed).where(F.col("reason").isNotNull())
-            .select("seq_no", "partition_id", "enqueued_at", "body", "reason"))
-
-
-def timed_events(raw: DataFrame) -> DataFrame:
-    """Raw events with ``arrival_time`` parsed; rows with an unreadable time are counted in
-    the ``time_rejects`` metric and split off."""
-    parsed = raw.withColumn("arrival_time", parse_event_time("arrival_time")).observe(
-        "event_time",
-        F.count_if(F.col("arrival_time").isNull()).alias("time_rejects"),
-        F.count_if(F.col("arrival_time").isNotNull()).alias("timed"),
-    )
-    return parsed.where(F.col("arrival_time").isNotNull())
-
-
-def dedup_events(events: DataFrame, key: str = "event_id", delay: str = WATERMARK_DELAY) -> DataFrame:
-    """One row per id across batches and restarts, behind an event-time watermark.
-
-    The key lacks the event time, so Spark keeps every id in state for good: exact
-    uniqueness, with state growing with the number of ids (use the RocksDB state store
-    for large feeds).  Rows behind the watermark are dropped.
+    register_external(spark, layout.table(layer, name), path, spark.read.parquet(path).schema)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch of a table; a repeated batch replaces what it stored before."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+
+
+def land_batch(feed: DataFrame, batch_id: int, landed: str, rejected: str) -> None:
+    """Decode one micro-batch of the feed: events go to the folder ``landed``, stamped and with
+    their place in the feed, malformed bodies to ``rejected`` with the reason.
+
+    Both outputs come from one parse of the bodies, kept for the length of the batch.
+    """
+    bad = F.col("reason").isNotNull()
+    decoded = classify_feed(feed).withColumn("body", F.when(bad, F.col("body"))).persist(StorageLevel.MEMORY_AND_DISK)
+    events = decoded.where(~bad).select(*FEED_KEYS, *EVENT_FIELD_NAMES, F.current_timestamp().alias(INGESTED_AT))
+    write_batch(events, landed, batch_id)
+    write_batch(decoded.where(bad).select(*FEED_KEYS, "body", "reason"), rejected, batch_id)
+    decoded.unpersist()
+
+
+def on_time(events: DataFrame, earlier: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Events not behind the watermark, which trails the latest event of earlier batches by ``delay``.
+
+    An event enqueued before that latest one isn't late, even if its file came later.
     """
-    return events.withWatermark("arrival_time", delay).dropDuplicates([key])
+    latest = earlier.agg(F.max(F.struct("arrival_time", "enqueued_at")).alias("latest")).first().latest
+    if latest is None:
+        return events
+    late = ((F.col("arrival_time") < F.lit(latest.arrival_time) - F.expr(f"INTERVAL {delay}"))
+            & (F.col("enqueued_at") > F.lit(latest.enqueued_at)))
+    return events.where(~late)
+
 
+def unseen(firsts: DataFrame, earlier: DataFrame, within: str | None = None) -> DataFrame:
+    """Rows of ``firsts`` whose id no earlier batch has stored.
 
-def dedup_events_bounded(events: DataFrame, key: str = "event_id", delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Drop redeliveries within the watermark with bounded state: an id's state is released
-    once the watermark passes its arrival time plus the delay, so an id reused later is
-    emitted again."""
-    return events.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark([key])
+    With ``within``, stored events that are older than a new one by more than that no longer
+    count, so only the recent part of the stored table is read.
+    """
+    stored = earlier.select(F.col("event_id").alias("_id"), F.col("arrival_time").alias("_at"))
+    same = F.col("event_id").eqNullSafe(F.col("_id"))
+    if within:
+        reach = F.expr(f"INTERVAL {within}")
+        oldest = firsts.agg(F.min("arrival_time").alias("oldest")).first().oldest
+        stored = stored.where(F.col("_at") >= F.lit(oldest) - reach)
+        same = same & (F.col("_at") >= F.col("arrival_time") - reach)
+    return firsts.join(stored, same, "left_anti")
+
+
+def clean_batch(raw: DataFrame, batch_id: int, cleaned: str, rejected: str, within: str | None = None) -> None:
+    """Clean one micro-batch of raw events: the earliest-enqueued copy of each new id goes to the
+    folder ``cleaned``, events with an unreadable arrival time to ``rejected``.
+
+    Copies are reduced in each task before the shuffle, NULL ids (which count as one id) included.
+    ``within`` bounds how long an id is remembered (see ``unseen``).
+    """
+    time = parse_event_time("arrival_time")
+    write_batch(raw.where(time.isNull()).select("seq_no", "enqueued_at", "event_id", "arrival_time"), rejected, batch_id)
+    events = raw.drop(BATCH_ID).withColumn("arrival_time", time).where(F.col("arrival_time").isNotNull())
+    if batch_id == 0:
+        write_batch(first_copies(events), cleaned, batch_id)
+        return
+    earlier = raw.sparkSession.read.parquet(cleaned).where(F.col(BATCH_ID) < batch_id)
+    firsts = first_copies(on_time(events, earlier)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_batch(unseen(firsts, earlier, within), cleaned, batch_id)
+    firsts.unpersist()
 
 
 def write_end_marker(events: DataFrame, layout: Layout, name: str, ended: bool) -> str:

@@ -170,16 +170,17 @@ def test_streams_match_batch_within_lateness(spark, case, root):
     cleaned = {r.event_id: r for r in P.event_stream_silver_dedup(spark, folder, root=root).collect()}
     assert len(cleaned) == counts["cleaned"]
     assert set(first) - late_firsts <= set(cleaned) <= set(first)
+    bounded = P.dedup_events_within_watermark(spark, folder, root=root).collect()
+    for rows in (cleaned.values(), bounded):
+        got = {r.event_id: tuple(r[n] for n in FIELDS) for r in rows}
+        for eid in set(first) - late_firsts:
+            _, t, fields = first[eid]
+            assert got[eid] == tuple(t if n == "arrival_time" else fields[n] for n in FIELDS)
     # Rerunning over an unchanged feed appends nothing.
     again = {r.layer: r.row_count for r in P.event_refresh_run(spark, folder, root=root).collect()}
     assert again == counts
 
 
-def in_enqueue_order(feed):
-    keys = [(r["enqueued_at"], r["seq_no"]) for r in feed]
-    return keys == sorted(keys)
-
-
 def test_live_counts_within_bounds(spark, case, root):
     folder, (feed, *_, first, late) = case
     def bucket(t):
@@ -192,10 +193,6 @@ def test_live_counts_within_bounds(spark, case, root):
     got = {r.window_start: r.event_count for r in P.live_event_counts(spark, folder, root=root).collect()}
     assert sum(got.values()) <= len(first)
     assert sum(got.values()) >= len(first) - len(late)
-    if not in_enqueue_order(feed):
-        # The raw event table keeps no enqueue position, so when the feed is landed out of
-        # enqueue order the stream keeps the first copy it sees of a reused id.
-        return
     assert set(got) <= set(full)
     assert {b for b, n in lower.items() if n > 0} <= set(got)
     assert all(lower[b] <= n <= full[b] for b, n in got.items())
