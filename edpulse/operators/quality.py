@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from edpulse.functions.dates import LENIENT_DATE
+from edpulse.functions.dates import LENIENT_DATE, lenient_date
 from edpulse.functions.names import classify_basis, normalize_label, standardize_names
 from edpulse.functions.values import parse_number, strip_ws
 from edpulse.operators.reshape import ACTIVITY, PIVOT_KEY, SUPPLEMENTARY, sheet_dimension
@@ -127,3 +127,17 @@ def header_map(spark: SparkSession, columns: dict[str, list[str]]) -> DataFrame:
         for i, (raw, clean) in enumerate(zip(names, standardize_names(names)), start=1):
             rows.append((table, i, raw, clean))
     return spark.createDataFrame(rows, HEADER_SCHEMA)
+
+
+def failed_checks(df: DataFrame) -> Column:
+    """Names of the checks that a landed report row fails, as an array.
+
+    ``date``: the report date can't be read.  ``code``: no organisation code.  ``value``, for
+    reports that have a value column: neither a number nor a suppression mark (``-``, ``*``).
+    """
+    code = "org_code" if "org_code" in df.columns else "organisation_code"
+    failed = {"date": lenient_date("report_date").isNull(), "code": F.coalesce(strip_ws(code), F.lit("")) == ""}
+    if "value" in df.columns:
+        suppressed = F.coalesce(strip_ws("value").isin("-", "*"), F.lit(False))
+        failed["value"] = parse_number("value").isNull() & ~suppressed
+    return F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in failed.items()]))

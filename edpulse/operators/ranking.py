@@ -12,25 +12,44 @@ from edpulse.functions.values import trend_label
 PERIOD_TYPES = ("Monthly", "Quarterly")
 
 
+def attach(df: DataFrame, groups: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``df`` plus the column ``value`` of the row of ``groups`` with the same keys (NULL equals NULL)."""
+    side = groups.select(*[F.col(k).alias(f"_group_{k}") for k in keys], value)
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return df.join(side, same, "left").select(*df.columns, value)
+
+
 def rank_in_period(df: DataFrame, period: Sequence[str] = ("period_type", "report_date"),
                    score: str = "pct_within_4h", out: str = "performance_rank") -> DataFrame:
     """Rank within each period by score, best first, NULL scores last; ties share a rank
     and the next rank skips (90, 90, 80, NULL give 1, 1, 3, 4).
 
-    A period partition holds one row per provider, so it stays small however long the
-    history grows.
+    A rank is one more than the number of rows with a better score.  Rows are first counted per
+    period and score, so the window sees each published percentage once, however many rows a period has.
     """
-    w = Window.partitionBy(*period).orderBy(F.desc_nulls_last(score))
-    return df.withColumn(out, F.rank().over(w))
+    better = (Window.partitionBy(*period).orderBy(F.desc_nulls_last(score))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    counts = df.groupBy(*period, score).agg(F.count(F.lit(1)).alias("_rows"))
+    ranks = counts.withColumn(out, F.coalesce(F.sum("_rows").over(better), F.lit(0)) + 1)
+    return attach(df, ranks, [*period, score], out)
 
 
-def period_change(df: DataFrame, entity: Sequence[str] = ("org_code", "period_type"),
-                  order: Sequence[str] = ("report_date", "attendances", "over_4h", "pct_within_4h", "over_12h"),
+def period_change(df: DataFrame, entity: Sequence[str] = ("org_code", "period_type"), date: str = "report_date",
+                  ties: Sequence[str] = ("attendances", "over_4h", "pct_within_4h", "over_12h"),
                   score: str = "pct_within_4h", out: str = "period_change") -> DataFrame:
-    """Score minus the same entity's previous score, rows ordered by ``order`` (NULLs first);
-    NULL for the first row or when either score is NULL."""
-    w = Window.partitionBy(*entity).orderBy(*[F.asc_nulls_first(c) for c in order])
-    return df.withColumn(out, F.col(score) - F.lag(score).over(w))
+    """Score minus the same entity's previous score, rows ordered by ``date`` and ``ties`` (NULLs
+    first); NULL for the first row or when either score is NULL.
+
+    The previous row is in the same date, or is the last one of the date before.  Those last rows
+    come from an aggregate, so no task sorts the whole history of an entity, such as all rows without a code.
+    """
+    last = df.groupBy(*entity, date).agg(F.max(F.struct(*ties, F.col(score).alias("_score"))).alias("_last"))
+    before = last.withColumn("_before", F.lag("_last._score").over(Window.partitionBy(*entity).orderBy(date)))
+    within = Window.partitionBy(*entity, date).orderBy(*[F.asc_nulls_first(c) for c in ties])
+    placed = df.withColumns({"_place": F.row_number().over(within), "_previous": F.lag(score).over(within)})
+    previous = F.when(F.col("_place") == 1, F.col("_before")).otherwise(F.col("_previous"))
+    return (attach(placed, before, [*entity, date], "_before").withColumn(out, F.col(score) - previous)
+            .drop("_place", "_previous", "_before"))
 
 
 def performance_ranking(providers: DataFrame) -> DataFrame:

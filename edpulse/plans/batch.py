@@ -19,8 +19,9 @@ from edpulse.operators import clean as C
 from edpulse.operators import kpis as K
 from edpulse.operators import ranking as R
 from edpulse.operators import reshape as S
+from edpulse.operators.quality import failed_checks
 from edpulse.plans.reports import breakdown_wide, clean_report
-from edpulse.sources.layout import CLEANED, RAW, REPORTING_V1, REPORTING_V2, Layout
+from edpulse.sources.layout import ACCEPTED, CLEANED, QUARANTINE, RAW, REPORTING_V1, REPORTING_V2, Layout
 from edpulse.sources.tables import REPORT_DATASETS, read_landed, read_layer, table_counts, write_table
 
 # Reporting tables of each generation, in build order.
@@ -58,17 +59,44 @@ def bronze_batch_ingest(spark: SparkSession, source_dir: str, root: str | None =
     return table_counts(written)
 
 
-def silver_batch_clean(spark: SparkSession, source_dir: str, root: str | None = None, land: bool = True) -> DataFrame:
-    """Clean the six raw-layer tables into the cleaned layer; counts per table.
+def report_quality_gate(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land the six reports, then part each into accepted rows, which cleaning can read, and
+    quarantined rows with the names of the checks they fail (``failed_checks``).
 
-    With ``land=True`` the raw layer is refreshed first, so the job runs on its own.
+    Returns one row per table and check with the rows checked and failed.  The landed tables stay as they are.
+    """
+    layout = Layout.for_source(spark, source_dir, root)
+    bronze_batch_ingest(spark, source_dir, root)
+    report = None
+    for name in REPORT_DATASETS.values():
+        landed = read_layer(spark, layout, RAW, name)
+        judged = landed.withColumn("failed_checks", failed_checks(landed))
+        passed = F.size("failed_checks") == 0
+        write_table(judged.where(passed).drop("failed_checks"), layout, ACCEPTED, name)
+        write_table(judged.where(~passed), layout, QUARANTINE, name)
+        checks = ["date", "code"] + (["value"] if "value" in landed.columns else [])
+        counts = judged.agg(F.count(F.lit(1)).alias("checked_rows"), F.array(*[
+            F.struct(F.lit(c).alias("check_name"), F.count_if(F.array_contains("failed_checks", c)).alias("failed_rows"))
+            for c in checks]).alias("checks"))
+        rows = counts.select(F.lit(name).alias("table_name"), "checked_rows", F.inline("checks")).select(
+            "table_name", "check_name", "checked_rows", "failed_rows")
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+def silver_batch_clean(spark: SparkSession, source_dir: str, root: str | None = None, land: bool = True,
+                       layer: str = RAW) -> DataFrame:
+    """Clean the six landed tables into the cleaned layer; counts per table.
+
+    With ``land=True`` the raw layer is refreshed first, so the job runs on its own.  After
+    ``report_quality_gate``, pass ``land=False, layer="accepted"`` to clean accepted rows only.
     """
     layout = Layout.for_source(spark, source_dir, root)
     if land:
         bronze_batch_ingest(spark, source_dir, root)
     written = {}
     for source, name in REPORT_DATASETS.items():
-        raw = read_layer(spark, layout, RAW, name)
+        raw = read_layer(spark, layout, layer, name)
         written[name] = write_table(clean_report(raw, source), layout, CLEANED, name)
     return table_counts(written)
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 RAW = "raw"
+ACCEPTED = "accepted"
 CLEANED = "cleaned"
 REPORTING_V1 = "reporting_v1"
 REPORTING_V2 = "reporting_v2"
@@ -29,6 +30,7 @@ CONTROL = "control"
 # Catalog schema per layer.
 SCHEMAS = {
     RAW: "ae_raw",
+    ACCEPTED: "ae_accepted",
     CLEANED: "ae_cleaned",
     REPORTING_V1: "ae_reporting_v1",
     REPORTING_V2: "ae_reporting",

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from edpulse.plans import batch, reports
+from edpulse.operators.quality import failed_checks
 from edpulse.operators.reshape import PIVOT_KEY
 
 
@@ -47,3 +48,23 @@ def test_melt_then_pivot_restores_numeric_columns(spark, data_dir):
     joined = back.join(silver, ["report_date", "org_code"])
     assert joined.count() > 0
     assert joined.where(F.col("a_e_attendances_type_1").cast("double") != F.col("restored")).count() == 0
+
+
+def test_quality_gate_parts_the_landed_rows(spark, data_dir, root):
+    folder = os.path.join(data_dir, "odd")
+    counts = {(r.table_name, r.check_name): (r.checked_rows, r.failed_rows)
+              for r in batch.report_quality_gate(spark, folder, root=root).collect()}
+    assert len(counts) == 15
+    quality = {r.table_name: r for r in reports.report_date_quality(spark, folder).collect()}
+    for source, name in batch.REPORT_DATASETS.items():
+        accepted, bad = (spark.read.parquet(f"{root}/{layer}/{name}").count() for layer in ("accepted", "quarantine"))
+        rows, failed = counts[name, "date"]
+        assert accepted + bad == rows == quality[source].row_count
+        assert failed == quality[source].null_dates + quality[source].invalid_dates
+
+
+def test_failed_checks_by_row(spark):
+    rows = [("2024-05-01", "A", "1.5"), ("2024-05", "A", " * "), ("soon", " ", "1,234"), (None, None, None), ("2024-02-30", "A", "-")]
+    df = spark.createDataFrame(rows, "report_date string, org_code string, value string")
+    assert [r[0] for r in df.select(failed_checks(df)).collect()] == [
+        [], [], ["date", "code", "value"], ["date", "code", "value"], ["date"]]

@@ -10,6 +10,8 @@ from edpulse.functions.events import decode_payloads
 from edpulse.operators.clean import clean_table
 from edpulse.operators.reshape import pivot_metrics
 from edpulse.plans import events as P
+from edpulse.sources.layout import Layout
+from edpulse.streaming.events import read_feed_stream
 
 FEED = "seq_no bigint, partition_id int, enqueued_at timestamp, partition_key string, body string"
 START = dt.datetime(2026, 1, 5, 8)
@@ -42,6 +44,22 @@ def test_feed_of_several_files_that_grows(spark, root):
     assert P.event_stream_bronze_ingest(spark, source, root=store).count() == 120
 
 
+def test_run_log_counts_each_delivery(spark, root):
+    source, layout = f"{root}/in", Layout(f"{root}/out")
+    week_later = [(i, p, at + dt.timedelta(days=7), k, body) for i, p, at, k, body in feed_rows(2, 4)]
+    deliveries = [[*feed_rows(0, 4), (50, 0, START, None, "{broken")],
+                  [*week_later, (51, 0, START + dt.timedelta(days=7), None, '{"event_id": "x", "arrival_time": "soon"}')]]
+    for rows in deliveries:
+        append(spark, source, rows)
+        stream = read_feed_stream(spark, f"{source}/ae_event_feed.parquet", spark.createDataFrame([], FEED).schema)
+        P.log_event_run(stream, layout)
+    log = P.log_event_run(stream, layout).orderBy("week_start").collect()  # the last run finds nothing new
+    monday = START.date()
+    # Two events of the second delivery are copies of the first one's.
+    assert [tuple(r)[:5] for r in log] == [(monday, 5, 4, 1, 0), (monday + dt.timedelta(days=7), 5, 5, 0, 1)]
+    assert [r.cleaned_rows for r in log] == [4, 2]
+
+
 def test_two_roots_do_not_mix(spark, root):
     for name, count in (("a", 3), ("b", 5)):
         append(spark, f"{root}/{name}", feed_rows(0, count))
