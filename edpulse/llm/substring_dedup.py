@@ -11,7 +11,6 @@ therefore spread over all tasks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,23 +21,57 @@ from pyspark.sql import functions as F
 
 from edpulse.llm.frames import by_size, checkpointed, free_name
 
-#: A sentence: words up to one that ends in ``.``, ``!`` or ``?``, up to the end of the line, or 16 words.
-SENTENCE = re.compile(r"(?:\S*[^\s.!?][^\S\n]+){0,15}\S+")
+#: Words without a sentence end after which a long sentence is cut.
+LONGEST = 12
 
-_FACTORS = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_FACTORS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, 2 * LONGEST + 1, dtype=np.uint64)
 
 
-def sentences(text: str) -> list[str]:
-    return SENTENCE.findall(text)
+def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each ``LONGEST`` consecutive values."""
+    width = 1
+    while width < LONGEST:
+        step = min(width, LONGEST - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
 
 
-def _run_hashes(parts: list[str], run: int) -> np.ndarray:
+def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sentences of a UTF-8 text: hash, first byte and number of words of each.
+
+    A sentence ends at a word that ends in ``.``, ``!`` or ``?``, or at the end of its line.  Where
+    ``LONGEST`` words follow each other without such an end, the one of least hash ends a sentence
+    too.  Cuts depend on the words around them alone, so a passage is cut alike wherever it stands,
+    even in the middle of a sentence.
+    """
+    words = data.split()
+    if not words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    letters = np.frombuffer(data, np.uint8)
+    space = _SPACE[letters]
+    begins = np.flatnonzero(~space & np.r_[True, space[:-1]])
+    last = letters[np.flatnonzero(~space & np.r_[space[1:], True])]
+    line = np.searchsorted(np.flatnonzero(letters == 10), begins)
+    closing = (last == ord(".")) | (last == ord("!")) | (last == ord("?")) | np.r_[line[1:] != line[:-1], True]
+    order = np.where(closing, np.uint64(0), hashes | np.uint64(1))
+    if len(words) >= LONGEST:
+        edge = np.zeros(LONGEST - 1, np.uint64)
+        closing |= order == _sliding(np.r_[edge, _sliding(order, np.minimum), edge], np.maximum)
+    first = np.r_[0, np.flatnonzero(closing)[:-1] + 1]
+    sizes = np.diff(np.r_[first, len(words)])
+    place = np.arange(len(words)) - np.repeat(first, sizes)
+    return np.add.reduceat(hashes * _FACTORS[place % len(_FACTORS)], first), begins[first], sizes
+
+
+def _run_hashes(text: str, run: int) -> np.ndarray:
     """A hash of each run of ``run`` consecutive sentences, white space aside."""
-    digest = xxhash.xxh3_64_intdigest
-    single = np.array([digest(" ".join(p.split())) for p in parts], np.uint64)
+    single, _, _ = sentences(text.encode("utf-8", "surrogatepass"))
     hashes = np.zeros(max(len(single) - run + 1, 0), np.uint64)
     for k in range(run):
-        hashes = (hashes ^ single[k:k + len(hashes)]) * _FACTORS
+        hashes = (hashes ^ single[k:k + len(hashes)]) * _FACTORS[0]
         hashes ^= hashes >> np.uint64(29)
     return hashes
 
@@ -62,7 +95,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             keys, places = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = [t or "" for t in batch.column(2).to_pylist()]
             for part in by_size(texts, 8_000_000):
-                runs = [_run_hashes(sentences(t), run) for t in texts[part]]
+                runs = [_run_hashes(t, run) for t in texts[part]]
                 sizes = np.fromiter(map(len, runs), np.int64, len(runs))
                 if not sizes.sum():
                     continue
@@ -105,14 +138,16 @@ def _known_repeats(key: np.ndarray, place: np.ndarray, start: np.ndarray, run: i
 
 def cut_spans(text: str, spans: list[tuple[int, int]], min_words: int) -> tuple[str, int]:
     """``text`` without the sentences in ``spans``, and how many words went; shorter stretches stay."""
-    found = list(SENTENCE.finditer(text))
+    data = text.encode("utf-8", "surrogatepass")
+    _, begins, sizes = sentences(data)
+    begins, words = np.r_[begins, len(data)], np.r_[0, np.cumsum(sizes)]
     out, at, gone = [], 0, 0
     for start, end in _merged(np.array(spans, np.int64)).tolist():
-        words = sum(len(m.group().split()) for m in found[start:end])
-        if words >= min_words:
-            out.append(text[at:found[start].start()])
-            at, gone = (found[end].start() if end < len(found) else len(text)), gone + words
-    return "".join([*out, text[at:]]), gone
+        size = int(words[end] - words[start])
+        if size >= min_words:
+            out.append(data[at:begins[start]])
+            at, gone = begins[end], gone + size
+    return b"".join([*out, data[at:]]).decode("utf-8", "surrogatepass"), gone
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3, min_words: int = 25,

@@ -52,6 +52,23 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert out[20].text == prose(20, 80)
 
 
+@pytest.mark.parametrize("marks", [".", ""])
+def test_passages_in_the_middle_of_sentences_are_found(spark, marks):
+    def say(seed, words):
+        return prose(seed, words).replace(".", marks)
+    rows = [(i, f"{say(i, 30 + i)} {say(f'p{i // 2}', 60)} {say(i + 100, 40)}", "k", 0) for i in range(40)]
+    out = {r.doc_id: r.gone for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA), removed_col="gone").collect()}
+    assert all(out[i] == 0 for i in range(0, 40, 2)) and all(25 <= out[i] <= 60 for i in range(1, 40, 2))
+
+
+def test_sentences_cover_the_text():
+    for _, text in ODD:
+        data = (text or "").encode()
+        _, begins, sizes = substring_dedup.sentences(data)
+        pieces = [data[a:b].split() for a, b in zip(begins, [*begins[1:], len(data)])]
+        assert [len(p) for p in pieces] == sizes.tolist() and sum(pieces, []) == data.split()
+
+
 def test_repeats_of_odd_rows(odd, empty):
     out = substring_dedup.remove_repeats(odd).collect()
     assert Counter(r.doc_id for r in out) == Counter(i for i, _ in ODD)
