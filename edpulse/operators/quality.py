@@ -10,6 +10,7 @@ from edpulse.functions.dates import LENIENT_DATE, lenient_date
 from edpulse.functions.names import classify_basis, normalize_label, standardize_names
 from edpulse.functions.values import parse_number, strip_ws
 from edpulse.operators.reshape import ACTIVITY, PIVOT_KEY, SUPPLEMENTARY, sheet_dimension
+from edpulse.sources.tables import column
 
 
 def metric_label_map(eras: dict[str, DataFrame]) -> DataFrame:
@@ -141,3 +142,12 @@ def failed_checks(df: DataFrame) -> Column:
         suppressed = F.coalesce(strip_ws("value").isin("-", "*"), F.lit(False))
         failed["value"] = parse_number("value").isNull() & ~suppressed
     return F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in failed.items()]))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: the kind of its values (number, date or text), how many are not NULL and how many differ."""
+    kinds = {"bigint": "number", "double": "number", "date": "date"}
+    rows = [F.struct(F.lit(name).alias("column_name"), F.lit(kinds.get(dtype, "text")).alias("kind"),
+                     F.count(column(name)).alias("non_null_count"), F.count_distinct(column(name)).alias("distinct_count"))
+            for name, dtype in df.dtypes]
+    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edpulse.functions.values import PLAIN_NUMBER, strip_ws
 from edpulse.sources.layout import Layout
 
 # The six raw report tables and the name each is landed under.
@@ -26,28 +27,49 @@ SOURCE_FILE = "_source_file"
 INGESTED_AT = "_ingested_at"
 
 
+def column(name: str) -> Column:
+    """The column of exactly that name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet",
-                schema: StructType | None = None, **options: str) -> DataFrame:
-    """Scan one raw table of a source folder (Parquet by default, CSV with headers kept verbatim)."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false" if schema else "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load(source_path(source_dir, table) if fmt == "parquet" else f"{source_dir.rstrip('/')}/{table}")
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV extracts with a header row; headers are kept verbatim."""
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Scan one raw Parquet table of a source folder."""
+    return spark.read.parquet(source_path(source_dir, table))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header row, as text: headers verbatim, quoted line breaks and outer spaces kept, empty text as NULL.
+
+    Add lineage columns and types afterwards (``add_lineage``, ``infer_types``).
+    """
+    rows = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    return rows.replace("", None)
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Text columns as ``bigint``, ``double`` or ``date`` where every value reads as one; all others stay text.
+
+    All rows are looked at, in one aggregate, so the types don't depend on how a table is split into files.
+    A column without values stays text.
+    """
+    def always(test: Column) -> Column:
+        return F.coalesce(F.bool_and(test), F.lit(False))
+
+    found = df.agg(*[F.struct(
+        always(strip_ws(c).rlike(r"^[+-]?[0-9]{1,18}$")).alias("whole"), always(strip_ws(c).rlike(PLAIN_NUMBER)).alias("number"),
+        always(F.when(c.isNotNull(), c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & c.try_cast("date").isNotNull())).alias("date"),
+    ).alias(str(i)) for i, c in enumerate(map(column, df.columns))]).first()
+
+    def typed(col: Column, is_: Row) -> Column:
+        if is_.number:
+            return strip_ws(col).cast("bigint" if is_.whole else "double")
+        return col.cast("date") if is_.date else col
+
+    return df.select(*[typed(column(c), is_).alias(c) for c, is_ in zip(df.columns, found)])
 
 
 def add_lineage(df: DataFrame, source_file: str | Column | None = None,
