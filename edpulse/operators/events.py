@@ -8,7 +8,7 @@ Every step is a partitioned DataFrame job.  Per-id resolution is a
 ``min(struct)`` aggregate, which Spark pre-aggregates in each task, so one id
 (or the NULL id) holding a large share of the feed is reduced before the
 shuffle.  The enqueue-order running maximum behind the lateness audit is a
-two-level prefix scan over range partitions, never a single global window.
+two-level prefix scan over stored range partitions, never a single global window.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ WALKOUT = "Left before treatment"
 # Delay of the event-time watermark used by the stream and by the lateness audit.
 WATERMARK_DELAY = "10 minutes"
 WATERMARK_SECONDS = 600
+# Rows that one slice of an ordered scan holds at most, about.
+SLICE_ROWS = 1_000_000
 
 
 def classify_feed(feed: DataFrame, body: str = "body") -> DataFrame:
@@ -76,40 +78,34 @@ def clean_events(feed: DataFrame) -> DataFrame:
     return firsts.select(*FEED_KEYS, *EVENT_FIELD_NAMES)
 
 
+def ordered_slices(df: DataFrame, order: tuple[str, ...], chunks: int | None = None) -> DataFrame:
+    """``df`` cut into consecutive slices of ``order``, numbered in ``_slice``.
+
+    Slices are ranges of the whole order, so rows that share its first column, such as one enqueue
+    time, can lie in several.  Their number grows with the rows unless ``chunks`` sets it.  The
+    result is stored, as every reader has to see the same slices.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = chunks or max(least, -(-df.count() // SLICE_ROWS))
+    return cut_lineage(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
+
+
 def running_max_before(df: DataFrame, order: tuple[str, ...], value: str, out: str,
                        chunks: int | None = None) -> DataFrame:
-    """For each row, the greatest ``value`` among rows strictly earlier in ``order``.
-
-    ``order`` must be a total order whose first column is a timestamp or number.  Rows
-    are cut into ``chunks`` consecutive slices of that first column at its approximate
-    quantiles (so slices stay balanced when the data bunch up in time; equal values share
-    a slice), a window inside each slice gives the running maximum there, a table of
-    per-slice maxima (one row per slice) gives the maximum over all earlier slices, and
-    the two combine.  Slice membership is a function of the row alone, so every branch
-    of the plan, and any recomputation after a lost executor, agrees on it.
+    """For each row, the greatest ``value`` among rows strictly earlier in ``order``, a total order.
+
+    A window inside each slice (see ``ordered_slices``) gives the running maximum there, a table
+    of per-slice maxima (one row per slice) gives the maximum over all earlier slices, and the
+    two combine.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    spark = df.sparkSession
-    n = max(1, chunks or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    first = df.schema[order[0]].dataType.simpleString()
-    key = F.unix_micros(order[0]) if first.startswith("timestamp") else F.col(order[0])
-    keyed = df.withColumn("_key", key.cast("double"))
-    cuts = keyed.approxQuantile("_key", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
-    if cuts:
-        splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-        sliced = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice", handleInvalid="keep").transform(keyed)
-    else:
-        sliced = keyed.withColumn("_slice", F.lit(0.0))
-    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_local", F.max(value).over(within))
-    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
-    # At most ``n`` rows: the prefix maximum over slices and its broadcast stay that small.
-    earlier = per_slice.withColumn(
-        "_before", F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_slice", "_before")
+    sliced = ordered_slices(df, order, chunks)
+    earlier_rows = (Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.max(value).over(Window.partitionBy("_slice").orderBy(*order).rowsBetween(*earlier_rows)))
+    # One row per slice: the prefix maximum over slices and its broadcast stay that small.
+    earlier = (sliced.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+               .select("_slice", F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(*earlier_rows)).alias("_before")))
     joined = local.join(F.broadcast(earlier), "_slice", "left")
-    return joined.withColumn(out, F.greatest("_local", "_before")).drop("_key", "_slice", "_local", "_before")
+    return joined.withColumn(out, F.greatest("_local", "_before")).drop("_slice", "_local", "_before")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -133,7 +129,7 @@ def late_events(valid: DataFrame, delay_seconds: int = WATERMARK_SECONDS, chunks
     """Rows arriving more than ``delay_seconds`` behind the greatest arrival time enqueued
     before them: the rows an event-time watermark of that delay may drop.
 
-    The scan reads its input three times (cut points, slices, slice maxima), so the
+    The scan reads its input three times (row count, range bounds, slices), so the
     narrow input is checkpointed first unless ``stored`` says it already is.
     """
     narrow = valid.select("seq_no", "event_id", "arrival_time", "enqueued_at")

@@ -123,6 +123,15 @@ def test_late_events_do_not_depend_on_slicing(spark, case):
     assert a == b
 
 
+def test_running_maximum_splits_a_hot_first_key(spark):
+    values = [(0 if i < 1900 else i, i, i * 7919 % 2003) for i in range(2000)]
+    df = spark.createDataFrame(values, "at bigint, seq bigint, v bigint").repartition(5)
+    sizes = [r["count"] for r in E.ordered_slices(df, ("at", "seq"), 8).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 600
+    got = {r.seq: r.best for r in E.running_max_before(df, ("at", "seq"), "v", "best", chunks=8).collect()}
+    assert got == {i: max((v for _, _, v in values[:i]), default=None) for i in range(2000)}
+
+
 def test_feed_quality_laws(spark, case):
     folder, (feed, decoded, rejected, valid, first, late) = case
     q = P.event_feed_quality(spark, folder).first()
