@@ -233,20 +233,27 @@ def _monitor(spark: SparkSession, source_dir: str, root: str | None, bucket: str
     ends = spark.readStream.schema(ST.END_SCHEMA).parquet(ST.write_end_marker(cleaned, layout, table, feed_ended))
     counted = ST.windowed_event_stream(events, ends, bucket, by).select(*columns)
     ST.run_available_now(counted, layout, REPORTING_V2, table, table)
-    return read_layer(spark, layout, REPORTING_V2, table)
+    closed = read_layer(spark, layout, REPORTING_V2, table)
+    keys = closed.select(*[F.col(c).alias(f"_{c}") for c in ("window_start", *by)])
+    same = F.col("window_start") == F.col("_window_start")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    still_open = ST.windowed_event_stream(cleaned, None, bucket, by).select(*columns).join(keys, same, "left_anti")
+    return closed.unionByName(still_open)
 
 
-def live_event_counts(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = True) -> DataFrame:
-    """Streaming event counts per 15-minute window, each emitted once when the watermark closes it.
+def live_event_counts(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = False) -> DataFrame:
+    """Streaming event counts per 15-minute window, each stored once when the watermark closes it.
 
-    Pass ``feed_ended=False`` while more events are to come; the last windows then stay open.
+    Windows that are still open are returned beside the stored ones, with their events so far.
+    Pass ``feed_ended=True`` only if no more events are to come; it closes and stores the last windows.
     """
     return _monitor(spark, source_dir, root, QUARTER_HOUR, (), LIVE_COUNTS,
                     ("window_start", "window_end", "events"), feed_ended).withColumnRenamed("events", "event_count")
 
 
-def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = True) -> DataFrame:
-    """Streaming walk-out counts per provider and hour, each window emitted once when closed (see ``live_event_counts``)."""
+def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = False) -> DataFrame:
+    """Streaming walk-out counts per provider and hour, closed and open windows alike (see ``live_event_counts``)."""
     return _monitor(spark, source_dir, root, HOURLY, ("org_code",), LIVE_WALKOUTS,
                     ("org_code", "window_start", "window_end", "events", "walkouts", "walkout_pct"), feed_ended)
 

@@ -10,7 +10,8 @@ from edpulse.functions.events import decode_payloads
 from edpulse.operators.clean import clean_table
 from edpulse.operators.reshape import pivot_metrics
 from edpulse.plans import events as P
-from edpulse.sources.layout import Layout
+from edpulse.sources.layout import REPORTING_V2, Layout
+from edpulse.sources.tables import read_layer
 from edpulse.streaming.events import read_feed_stream
 
 FEED = "seq_no bigint, partition_id int, enqueued_at timestamp, partition_key string, body string"
@@ -36,14 +37,26 @@ def test_feed_of_several_files_that_grows(spark, root):
     source, store = f"{root}/in", f"{root}/out"
     append(spark, source, feed_rows(0, 30))
     append(spark, source, feed_rows(30, 30))
-    early = P.live_event_counts(spark, source, root=store, feed_ended=False).collect()
-    assert all(r.event_count == 15 for r in early) and len(early) < 4
+    assert [r.event_count for r in P.live_event_counts(spark, source, root=store, feed_ended=False).collect()] == [15] * 4
+    early = read_layer(spark, Layout(store), REPORTING_V2, P.LIVE_COUNTS).collect()
+    assert all(r.events == 15 for r in early) and len(early) < 4
     append(spark, source, feed_rows(60, 60))
     counts = {r.window_start: r.event_count for r in P.live_event_counts(spark, source, root=store).collect()}
     assert counts == {START + dt.timedelta(minutes=15 * k): 15 for k in range(8)}
     assert P.event_stream_bronze_ingest(spark, source, root=store).count() == 120
 
 
+def test_monitors_of_a_feed_that_goes_on(spark, root):
+    source, store = f"{root}/in", f"{root}/out"
+    for first, count in ((0, 68), (68, 52)):
+        append(spark, source, feed_rows(first, count))
+        seen = first + count
+        counts = sorted((r.window_start, r.event_count) for r in P.live_event_counts(spark, source, root=store).collect())
+        assert counts == [(START + dt.timedelta(minutes=m), min(15, seen - m)) for m in range(0, seen, 15)]
+        hours = sorted((r.org_code, r.window_start, r.events) for r in P.live_walkout_monitor(spark, source, root=store).collect())
+        assert hours == [("T0YA", START + dt.timedelta(minutes=m), min(60, seen - m)) for m in range(0, seen, 60)]
+
+
 def test_run_log_counts_each_delivery(spark, root):
     source, layout = f"{root}/in", Layout(f"{root}/out")
     week_later = [(i, p, at + dt.timedelta(days=7), k, body) for i, p, at, k, body in feed_rows(2, 4)]
