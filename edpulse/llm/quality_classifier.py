@@ -36,7 +36,7 @@ class _Codes(dict):
 
 
 def features(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and values of a text's words, word shapes and pairs of shapes.
+    """Buckets and values of a text's words, pairs of neighbouring words, word shapes and pairs of shapes.
 
     A word that repeats the one before has a shape of its own.  Values are square roots of shares,
     so that every text has the same length as a vector.
@@ -48,7 +48,8 @@ def features(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
     shape = code & 0x7FFFFFFF
     shape[1:][code[1:] == code[:-1]] = 7
     pairs = shape[:-1] * 1_000_003 + shape[1:] * 97 + 1
-    grams = np.concatenate([code >> 31, shape * 31 + 5, pairs])
+    word = code >> 31
+    grams = np.concatenate([word, word[:-1] * 1_000_003 + word[1:] * 89 + 3, shape * 31 + 5, pairs])
     buckets, counts = np.unique((grams ^ grams >> 17) % BUCKETS, return_counts=True)
     return buckets, np.sqrt(counts / len(grams))
 

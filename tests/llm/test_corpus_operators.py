@@ -120,6 +120,16 @@ def test_classifier_on_held_out_rows(spark, odd, empty):
     assert quality_classifier.score(empty, weights).count() == 0
 
 
+def test_classifier_tells_shuffled_words():
+    r, words, rows = random.Random(6), [f"{a}{b}" for a in "bdfgklmn" for b in "aeiou"], []
+    for i in range(400):
+        at = r.randrange(40)
+        text = words[at:] + words[:at] if i % 2 else r.sample(words, 40)
+        rows.append((*quality_classifier.features(" ".join(text), quality_classifier._Codes()), i % 2))
+    weights = quality_classifier.train(rows[:200])
+    assert np.mean([(weights[b] @ v + weights[-1] > 0) == y for b, v, y in rows[200:]]) > 0.95
+
+
 def test_codec_equals_the_tokenizer(odd, empty):
     reference = tokenizer("byte_bpe_50k.json")
     encoded = bpe_codec.encode(odd)
