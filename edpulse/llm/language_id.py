@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.llm.frames import by_size, free_name
@@ -176,16 +176,20 @@ def train(texts: list[str], languages: list[str], rounds: int = 40, rate: float
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_texts: int = 1000, most_chars: int = 10_000) -> Model:
-    """A field learned from at most ``most_texts`` texts of up to ``most_chars`` characters, chosen by their hash.
+    """A field learned from at most ``most_texts`` texts of up to ``most_chars`` characters.
+
+    Languages share the texts evenly, as far as they have them; those of least hash are taken of each.
 
     Rows without a language or text are left out.  Without any rows there is nothing to learn: an error.
     """
     usable = labelled.filter(F.col(lang_col).isNotNull() & F.length(text_col).between(1, most_chars))
     hashed = usable.select(F.xxhash64(text_col).alias("place"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     # Only hashes are compared over the whole table; texts leave their tasks once they are chosen.
-    last = hashed.select("place").distinct().orderBy("place").limit(most_texts).agg(F.max("place")).first()[0]
-    rows = hashed.filter(F.col("place") <= last).groupBy("place").agg(F.min(F.struct("text", "lang")).alias("row")) if last is not None else None
-    rows = [] if rows is None else [r["row"] for r in rows.orderBy("place").collect()]
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = (hashed.select("place", "lang").distinct().withColumn("turn", turn).filter(F.col("turn") <= most_texts)
+              .orderBy("turn", "place").limit(most_texts).drop("turn"))
+    rows = hashed.join(F.broadcast(chosen), ["place", "lang"]).groupBy("place").agg(F.min(F.struct("text", "lang")).alias("row"))
+    rows = [r["row"] for r in rows.orderBy("place").collect()]
     if not rows:
         raise ValueError("no text with a known language to learn from")
     return train([r["text"] for r in rows], [r["lang"] for r in rows])

@@ -186,6 +186,11 @@ def test_language_of_switching_text():
     assert names == ["xx", "yy", "und", "und", "yy"] and scores[2] == 0 and scores[0] > 0.9 and 0.6 < scores[4] < 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(f"{prose(i, 5)} {i}", "xx") for i in range(3000)] + [(f"mu lo ki {i}", "yy") for i in range(2)]
+    assert language_id.fit(spark.createDataFrame(rows, "text string, lang string"), most_texts=20).languages == ["xx", "yy"]
+
+
 def test_forward_backward_equals_enumeration():
     scores, move = np.random.default_rng(2).normal(size=(2, 4, 3)), np.random.default_rng(3).normal(size=(3, 3))
     got, _ = language_id.forward_backward(scores[0], move, np.zeros(4, int), np.arange(4))
