@@ -22,11 +22,27 @@ ASSIGN = r"(?i)(password|passwd|secret|token|api_?key)" + _ASSIGNED + r"([A-Za-z
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
-#: Weak patterns by kind: identifiers, secrets and endpoints.
+# Most places of a text are inside words; one look at the letters there rules them out.
+_EDGE = r"(?-i:(?<![a-z])|(?=[A-Z]))"
+
+# A weak name starts a word, or follows an underscore (``DB_USER``) or small letters (``dbUser``).
+_NAME = r"(?:(?<![\p{L}\p{N}])(?<!://)|(?-i:(?<=[a-z0-9])(?=[A-Z])))(?:pg)?"
+
+# A secret goes on to a blank or quote, or to a separator before a blank, a tag or the next name.
+_STOP = r"""(?:[\s"']|\z|[,;&<](?:[\s"'/]|\z|[\w.-]+\x20*[:=>]))"""
+_SECRET = r"""(?=[^\s"']{4})[^\s"',;&<]++(?:(?!""" + _STOP + r""")[,;&<][^\s"',;&<]*+){0,20}"""
+
+#: Weak patterns by kind: identifiers, secrets and endpoints.  ``user:password@`` in an address is an
+#: identifier and a secret.  Assigned secrets that the strong pattern covers to their end are left to it.
 WEAK = {
-    "identifier": r"(?i)\b(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)" + _ASSIGNED + r"[A-Za-z0-9._@-]{3,}",
-    "weak_secret": r"(?i)\b(?:pass|pwd|pin|auth|private_?key|credentials?)" + _ASSIGNED + r"[A-Za-z0-9+/_.=!-]{4,}",
-    "endpoint": r"(?i)\b(?:[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]+|(?:host|server|endpoint)" + _ASSIGNED + r"[A-Za-z0-9.:-]{4,})",
+    "identifier": "(?i)" + _EDGE + r"""(?:(?<=://)[^\s:/?#@"'<>]+(?=:[^\s/?#"'<>]+@)|""" + _NAME
+                  + r"(?:user(?:[_\x20-]?(?:name|id))?|login|account|e-?mail|client[_-]?id|(?<!secret)(?<!secret[_-])access[_-]?key(?:[_-]?id)?)"
+                  + _ASSIGNED + r"[A-Za-z0-9._@+-]{3,})",
+    "weak_secret": r"""(?i)(?:(?<=:)(?<=://[^\s:/?#@"'<>]{0,100}:)[^\s/?#"'<>]+(?=@)"""
+                   + r"|(?=[apst])(?<!://)(?:password|passwd|secret|token|api_?key)" + _ASSIGNED + r"(?![A-Za-z0-9+/_.=-]{8,}+" + _STOP + ")" + _SECRET
+                   + r"|(?=[aps])(?:secret[_-]?(?:access[_-]?)?key|api-key|passphrase|passcode)" + _ASSIGNED + _SECRET
+                   + "|(?=[apc])" + _EDGE + _NAME + r"(?:pass|pwd|pin|auth|private[_-]?key|credentials?)" + _ASSIGNED + _SECRET + ")",
+    "endpoint": "(?i)" + _EDGE + r"(?:\b[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]+|" + _NAME + r"(?:host(?:_?name)?|server|endpoint)" + _ASSIGNED + r"[A-Za-z0-9.:-]{4,})",
 }
 
 #: Order of kinds among spans that start together.

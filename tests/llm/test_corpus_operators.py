@@ -159,6 +159,28 @@ def test_secrets_strong_and_linked(spark, odd, empty):
     assert secret_scan.redact_secrets(empty).count() == 0
 
 
+# Made-up credentials for the test, each with what must go and what must stay.
+LOGINS = [
+    ("username: admin / password: hunter2", ["admin", "hunter2"], []),
+    ("login=maria, password: P@ssw0rd123!", ["maria", "ssw0rd", "123!"], []),
+    ("user=maria;password=a,b&c<d;database=sales", ["maria", "a,b", "c<d"], ["database=sales"]),
+    ("AKIA" + "B" * 16 + "\naws_secret_access_key = " + "aB3/" * 10, ["BBBB", "aB3/"], []),
+    ("DB_USER=maria\nDB_PASS=hunter2\nDB_HOST=db.example.org", ["maria", "hunter2"], ["db.example.org"]),
+    ("DB_HOST=db.example.org\nDB_PASS=hunter2", ["hunter2"], ["db.example.org"]),
+    ("see postgres://user:password@db.example.org/sales", ["user", "password"], ["postgres://", "@db.example.org/sales"]),
+    ("redis://:hunter2@db.example.org:6379", ["hunter2"], ["@db.example.org:6379"]),
+    ("password: hunter2", [], ["hunter2"]),
+    ("http://db.example.org:8080/a@b is up", [], ["http://db.example.org:8080/a@b is up"]),
+]
+
+
+def test_parts_of_common_logins_are_linked(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(LOGINS)], "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    for i, (text, gone, kept) in enumerate(LOGINS):
+        assert not [x for x in gone if x in clean[i]] and all(x in clean[i] for x in kept), (text, clean[i])
+
+
 def test_top_vectors_equal_brute_force(spark):
     r = np.random.default_rng(1)
     vectors = np.round(r.normal(size=(400, 6)), 1).astype(np.float32)
