@@ -2,7 +2,7 @@
 
 Every text is cut into sentences, and every run of several consecutive sentences is hashed.
 A hash that also stands in an earlier text (or earlier in the same one) marks its sentences as
-repeated.  Repeated stretches of enough words are removed.
+repeated.  Repeated stretches are removed if they have enough words or consist of whole sentences.
 
 A batch of texts sends one row per hash to the shuffle, the batch's first; later occurrences
 are known repeats and travel under keys of their own.  A passage in a third of all texts is
@@ -136,17 +136,35 @@ def _known_repeats(key: np.ndarray, place: np.ndarray, start: np.ndarray, run: i
     return key[first], place[first], start[first], start[last] + run
 
 
-def cut_spans(text: str, spans: list[tuple[int, int]], min_words: int) -> tuple[str, int]:
-    """``text`` without the sentences in ``spans``, and how many words went; shorter stretches stay."""
+def _whole_sentences(data: bytes, begins: np.ndarray, start: int, end: int, run: int) -> list[tuple[int, int]]:
+    """The parts of ``[start, end)`` with ``run`` sentences or more that were not cut by their content."""
+    def cut(at: int) -> bool:
+        before = data[begins[at - 1]:begins[at]] if 0 < at < len(begins) - 1 else b"."
+        return b"\n" not in before and not before.rstrip().endswith((b".", b"!", b"?"))
+
+    found, first = [], start
+    for i in range(start, end + 1):
+        if i == end or cut(i) or cut(i + 1):
+            if i - first >= run:
+                found.append((first, i))
+            first = i + 1
+    return found
+
+
+def cut_spans(text: str, spans: list[tuple[int, int]], min_words: int, run: int = 3) -> tuple[str, int]:
+    """``text`` without the sentences in ``spans``, and how many words went.
+
+    Of stretches under ``min_words`` words only runs of whole sentences go.
+    """
     data = text.encode("utf-8", "surrogatepass")
     _, begins, sizes = sentences(data)
     begins, words = np.r_[begins, len(data)], np.r_[0, np.cumsum(sizes)]
     out, at, gone = [], 0, 0
     for start, end in _merged(np.array(spans, np.int64)).tolist():
-        size = int(words[end] - words[start])
-        if size >= min_words:
-            out.append(data[at:begins[start]])
-            at, gone = begins[end], gone + size
+        long = words[end] - words[start] >= min_words
+        for a, b in [(start, end)] if long else _whole_sentences(data, begins, start, end, run):
+            out.append(data[at:begins[a]])
+            at, gone = begins[b], gone + int(words[b] - words[a])
     return b"".join([*out, data[at:]]).decode("utf-8", "surrogatepass"), gone
 
 
@@ -154,8 +172,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    removed_col: str | None = None) -> DataFrame:
     """``docs`` without the passages that an earlier text, or an earlier part of the same text, has too.
 
-    A passage is a stretch of sentences covered by repeated runs of ``run`` sentences, of ``min_words``
-    words or more.  The order of texts is that of their integer ids.  Null and empty texts, and texts
+    A passage is a stretch of sentences covered by repeated runs of ``run`` sentences.  It has
+    ``min_words`` words or more, unless its sentences are whole, not cut by their content.  The order of texts is that of their integer ids.  Null and empty texts, and texts
     of fewer sentences than a run, do not change; repeated rows all keep their text.  ``removed_col``
     names an added column with the number of words removed.
     """
@@ -166,7 +184,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     @F.pandas_udf("text string, removed bigint")
     def cut(texts, lists):
         import pandas as pd
-        rows = [(t, 0) if s is None or t is None else cut_spans(t, [(x["start"], x["end"]) for x in s], min_words)
+        rows = [(t, 0) if s is None or t is None else cut_spans(t, [(x["start"], x["end"]) for x in s], min_words, run)
                 for t, s in zip(texts, lists)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 

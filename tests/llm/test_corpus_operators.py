@@ -61,6 +61,13 @@ def test_passages_in_the_middle_of_sentences_are_found(spark, marks):
     assert all(out[i] == 0 for i in range(0, 40, 2)) and all(25 <= out[i] <= 60 for i in range(1, 40, 2))
 
 
+def test_short_notices_are_removed(spark):
+    notice = "All rights reserved. Do not copy. Ask us first."
+    rows = [(i, f"{prose(i, 40)}.\n{notice}\n{prose(i + 100, 40)}", "k", 0) for i in range(6)]
+    out = {r.doc_id: r for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA), removed_col="gone").collect()}
+    assert notice in out[0].text and all(out[i].gone == 9 and notice not in out[i].text for i in range(1, 6))
+
+
 def test_sentences_cover_the_text():
     for _, text in ODD:
         data = (text or "").encode()
