@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edpulse.llm import (bpe_codec, language_id, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup,
-                         substring_dedup, topk_search, url_reputation)
+                         substring_dedup, topk_search, url_reputation, vector_codes)
 
 #: Labelled texts from which the quality classifier learns at most.
 QUALITY_SAMPLE = 6000
@@ -94,3 +94,8 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near copies."""
     found = simhash_dedup.near_duplicates(_table(spark, source, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def vector_codebook_codes(spark: SparkSession, source: str) -> DataFrame:
+    """A code of four bytes for each vector, with the error it makes."""
+    return vector_codes.compress(_table(spark, source, "embeddings"))
