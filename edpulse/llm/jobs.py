@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edpulse.llm import (bpe_codec, language_id, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup,
+from edpulse.llm import (bpe_codec, collocations, language_id, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup,
                          substring_dedup, topk_search, url_reputation, vector_codes)
 
 #: Labelled texts from which the quality classifier learns at most.
@@ -99,3 +99,8 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
 def vector_codebook_codes(spark: SparkSession, source: str) -> DataFrame:
     """A code of four bytes for each vector, with the error it makes."""
     return vector_codes.compress(_table(spark, source, "embeddings"))
+
+
+def collocations_by_language(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, source, "documents"))
