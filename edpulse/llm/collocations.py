@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.llm.frames import by_size, checkpointed
+from edpulse.llm.word_hashes import WORDS_AT_ONCE, extended, mixed, word_hashes
 
-#: Characters of text handled together, and words hashed together.
-TEXT_AT_ONCE, WORDS_AT_ONCE = 4_000_000, 1 << 18
+#: Characters of text handled together.
+TEXT_AT_ONCE = 4_000_000
 
 #: Bits of the filter of frequent phrases of one length (16 MB).
 FILTER_BITS = 1 << 27
@@ -36,8 +37,6 @@ GATHERED = 1 << 22
 _SPACE, _BREAK = 32, 10
 _BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 _PLAIN = bytes(_BREAK if b in _BREAKS else _SPACE if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_BASE, _STEP = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
-_BYTE_HASH = np.array([xxhash.xxh64_intdigest(bytes([b]), 1) for b in range(256)], np.uint64)
 
 
 class Words:
@@ -53,37 +52,20 @@ class Words:
         self.ends = np.flatnonzero(apart[1:] & ~apart[:-1]) + 1
         self.joined = data[self.ends] == _SPACE
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word that doesn't depend on its place."""
-        out = np.empty(len(self.starts), np.uint64)
-        for i in range(0, len(out), WORDS_AT_ONCE):
-            starts, ends = self.starts[i:i + WORDS_AT_ONCE], self.ends[i:i + WORDS_AT_ONCE]
-            first, last = starts[0], ends[-1]
-            power = np.cumprod(np.r_[np.uint64(1), np.full(last - first, _BASE, np.uint64)])
-            back = np.cumprod(np.r_[np.uint64(1), np.full(last - first - 1, pow(_BASE, -1, 1 << 64), np.uint64)])
-            sums = np.r_[np.uint64(0), np.cumsum(_BYTE_HASH[self.data[first:last]] * back)]
-            out[i:i + len(starts)] = (sums[ends - first] - sums[starts - first]) * power[starts - first]
-        return out
-
     def keys(self, lang: str, filters: list[np.ndarray], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1 to ``length`` words: first words and keys of the phrases whose shorter phrases pass ``filters``."""
-        words = self.hashes()
-        first, keys = np.arange(len(words)), _mixed(words + np.uint64(xxhash.xxh64_intdigest(lang.encode(), 2)))
+        words = word_hashes(self.data, self.starts, self.ends)
+        first, keys = np.arange(len(words)), mixed(words + np.uint64(xxhash.xxh64_intdigest(lang.encode(), 2)))
         yield first, keys
         for n in range(1, length):
             passed = np.zeros(len(words) + 1, bool)
             passed[first] = passes(filters[n - 1], keys)
             more = passed[first] & passed[first + 1] & self.joined[np.minimum(first + n - 1, len(words) - 1)]
             first, keys = first[more], keys[more]
-            keys = _mixed(keys * np.uint64(_STEP) + words[first + n])
+            keys = extended(keys, words[first + n])
             yield first, keys
 
 
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(_STEP)
-    return keys ^ (keys >> np.uint64(29))
-
-
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the filter has the bit of each key."""
     at = keys % np.uint64(FILTER_BITS)
@@ -123,7 +105,9 @@ def frequent_filter(texts: DataFrame, filters: list, length: int, min_count: int
 
     sums = texts.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    blocks = sums.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    # Bits meet before they are packed, so each block of bits is built once.
+    placed = sums.select(F.bitmap_bucket_number(bit).alias("block"), F.bitmap_bit_position(bit).alias("at")).repartition("block")
+    blocks = placed.groupBy("block").agg(F.bitmap_construct_agg("at"))
     out = np.zeros(FILTER_BITS // 8, np.uint8)
     # At most FILTER_BITS bits in all.
     for block, bits in blocks.collect():
@@ -134,16 +118,16 @@ def frequent_filter(texts: DataFrame, filters: list, length: int, min_count: int
 def candidates(texts: DataFrame, filters: list) -> DataFrame:
     """``lang, phrase`` for all phrases that pass, and an empty phrase for each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, named = [f.value for f in filters], np.zeros(0, np.uint64), set()
+        known, seen, named = [f.value for f in filters], np.full(1, ~np.uint64(0)), set()
         for lang, words in _by_language(batches):
             phrases = [] if lang in named else [b""]
             named.add(lang)
             for n, (first, keys) in enumerate(words.keys(lang, known, len(known))):
                 passed = passes(known[n], keys)
                 keys, place = np.unique(keys[passed], return_index=True)
-                new = ~np.isin(keys, seen, assume_unique=True)
+                new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys
                 start = first[passed][place[new]]
-                seen = np.union1d(seen, keys[new])
+                seen = np.sort(np.concatenate([seen, keys[new]]))
                 data = words.data.tobytes()
                 phrases += [data[a:b] for a, b in zip(words.starts[start].tolist(), words.ends[start + n].tolist())]
             if phrases:
@@ -186,9 +170,10 @@ def build_trie(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         check[slots[wide[owner]]] = parent[wide[owner]]
         # Where many states are needed, gaps are filled first.
         low = 258 if len(parent) > top // 256 else top
-        left = np.flatnonzero(~wide & (children > 1))
+        lost = ~wide & (children > 1)
+        left = np.flatnonzero(lost)
         while len(left):
-            mine = np.isin(owner, left)
+            mine = lost[owner]
             free = np.flatnonzero(check[low:top + 4 * len(left)] < 0) + low
             place[left] = free[random.integers(0, len(free), len(left))] - label[first[left]]
             slots = place[owner[mine]] + label[mine]
@@ -196,12 +181,13 @@ def build_trie(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             # Of several owners that want a state, one gets it.
             check[slots[good]] = -2 - owner[mine][good]
             good &= check[slots] == -2 - owner[mine]
-            lost = np.unique(owner[mine][~good])
+            lost[left] = False
+            lost[owner[mine][~good]] = True
             check[slots[check[slots] < -1]] = -1
-            won = ~np.isin(owner[mine], lost)
+            won = ~lost[owner[mine]]
             check[slots[won]] = parent[mine][won]
             top = max(top, int(slots[won].max(initial=0)) + 1)
-            left = lost
+            left = np.flatnonzero(lost)
         single = np.flatnonzero(children == 1)
         if len(single):
             free = np.flatnonzero(check[low:top + len(single)] < 0)[:len(single)] + low

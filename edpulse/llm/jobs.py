@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edpulse.llm import (bpe_codec, collocations, language_id, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup,
-                         substring_dedup, topk_search, url_reputation, vector_codes)
+from edpulse.llm import (bpe_codec, collocations, language_id, minhash_dedup, packing, quality_classifier, quality_rules, secret_scan,
+                         simhash_dedup, substring_dedup, topk_search, url_reputation, vector_codes)
 
 #: Labelled texts from which the quality classifier learns at most.
 QUALITY_SAMPLE = 6000
@@ -104,3 +104,8 @@ def vector_codebook_codes(spark: SparkSession, source: str) -> DataFrame:
 def collocations_by_language(spark: SparkSession, source: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.mine_phrases(_table(spark, source, "documents"))
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The smallest id among the documents that share most of their word shingles, for each document."""
+    return minhash_dedup.near_duplicates(_table(spark, source, "documents"))

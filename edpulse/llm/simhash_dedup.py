@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edpulse.llm.frames import checkpointed, free_name
+from edpulse.llm.frames import checkpointed, free_name, stored
 
 #: Children of a node of the tree, and node pairs compared at once.
 FANOUT, PAIRS_AT_ONCE = 8, 1 << 15
@@ -187,7 +187,8 @@ def connected(links: DataFrame) -> DataFrame:
     the logarithm of a component's size.
     """
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    links = checkpointed(links.filter("a <> b").select(larger, smaller).distinct())
+    # A stored table has its true size; estimates for checkpoints of joins would square with every round.
+    links = stored(links.filter("a <> b").select(larger, smaller).distinct())
 
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -206,7 +207,7 @@ def connected(links: DataFrame) -> DataFrame:
     while before[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = step(both, of_larger=True)
-        links = checkpointed(step(stars, of_larger=False))
+        links = stored(step(stars, of_larger=False))
         after = state(links)
         if after == before:
             break
