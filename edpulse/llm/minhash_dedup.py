@@ -7,7 +7,7 @@ lowest hashes of both sketches together estimate the similarity of a pair, and w
 on the full sets.
 
 Documents with equal sets are one entry.  Groups are linked to a hub first, and only pairs that are still
-in different groups are looked at after that, with more hubs each time.  So a large group of near copies
+in different groups are looked at after that, by their full sets and with more hubs each time.  So a large group of near copies
 costs a few pairs for each member.
 """
 
@@ -30,7 +30,7 @@ from edpulse.llm.word_hashes import extended, mixed, word_hashes
 #: Characters of text handled together.
 TEXT_AT_ONCE = 4_000_000
 
-#: Hashes in a sketch; the first few of them link documents to a hub.
+#: Hashes in a sketch; a few of them link documents to a hub.
 RETAINED, HUB_VALUES = 64, 4
 
 #: The chance that a pair of just sufficient similarity is missed stays below this.
@@ -108,29 +108,42 @@ def confirmed(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, words: int
     # Below the size of a sketch the sets are known in full.
     needed = F.when(F.size("lowest") < RETAINED, F.size("lowest") * similar_pct / 100).otherwise(least_shared(RETAINED, similar_pct))
     likely = checkpointed(both.withColumn("lowest", lowest).filter(shared >= needed).select("a", "b", "first_a", "first_b"))
-    wanted = likely.select(F.col("first_a").alias("wanted")).union(likely.select("first_b")).distinct()
-    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    full = checkpointed(sketches(texts, words, whole=True).select("digest", "hashes").dropDuplicates(["digest"]))
+    full = checkpointed(full_sets(rows, likely.select("first_a").union(likely.select("first_b")), words))
     # Each member brings its own set; its hub's set is only looked up.
     sets = likely.select("a", "b").join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return sets.filter(100 * common >= similar_pct * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def short_lists(distinct: DataFrame, similar_pct: int) -> DataFrame:
-    """``value, digest, length``: the lists in which each document has to look for partners.
-
-    Similar documents share at least ``c`` of their ``m`` retained values, so they meet in one of the
-    ``m - c + 1`` that the fewest documents have.  Values that no other document has count among those.
-    """
+def inverted_lists(distinct: DataFrame) -> DataFrame:
+    """``digest, m, lists, weight``: which of its ``m`` retained values a document shares, shortest list first, and the lists' total length."""
     values = distinct.select("digest", F.size("hashes").alias("m"), F.explode("hashes").alias("value"))
     lengths = values.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
-    own = F.sort_array(F.collect_list(F.struct("length", "value")))
-    lists = values.join(lengths, "value").groupBy("digest", "m").agg(own.alias("lists"))
-    exact = F.ceil(F.col("m") * similar_pct / 100)
-    shared = F.when(F.col("m") < RETAINED * similar_pct // 100, exact).otherwise(F.least(exact, F.lit(least_shared(RETAINED, similar_pct))))
+    own = F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists")
+    return values.join(lengths, "value").groupBy("digest", "m").agg(own, F.sum("length").alias("weight"))
+
+
+def short_lists(members: DataFrame, shared: Column) -> DataFrame:
+    """``digest, length, value``: the lists in which each document has to look for partners.
+
+    If similar documents have at least ``shared`` of their ``m`` values in common, they meet in one of the
+    ``m - shared + 1`` that the fewest documents have.  Values that no other document has count among those.
+    """
     left = (F.size("lists") - shared + 1).cast("int")
-    return lists.filter(left > 0).select("digest", F.inline(F.slice("lists", F.lit(1), left)))
+    return members.filter(left > 0).select("digest", F.inline(F.slice("lists", F.lit(1), left)))
+
+
+def undecided(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``lists`` whose documents aren't all in one group yet, with the ``root`` of each document."""
+    placed = lists.join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    open_ = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("value")
+    return placed.join(open_, "value")
+
+
+def full_sets(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``digest, hashes`` with all shingles of the documents that have one of ``ids``."""
+    texts = rows.join(ids.toDF("wanted").distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    return sketches(texts, words, whole=True).select("digest", "hashes").dropDuplicates(["digest"])
 
 
 def similar_groups(distinct: DataFrame, rows: DataFrame, words: int, similar_pct: int) -> DataFrame:
@@ -139,17 +152,25 @@ def similar_groups(distinct: DataFrame, rows: DataFrame, words: int, similar_pct
         return stored(confirmed(pairs, distinct, rows, words, similar_pct))
 
     def priority() -> Column:
-        return F.pmod(F.xxhash64("digest"), F.col("length"))
+        # A document has about the same place in all lists of one length, so these share their hubs.
+        return F.floor(F.shiftrightunsigned(F.xxhash64("digest"), 12) / 2.0 ** 52 * F.col("length"))
 
-    values = distinct.select("digest", F.explode(F.slice("hashes", 1, HUB_VALUES)).alias("value"))
-    hubs = values.groupBy("value").agg(F.min("digest").alias("hub"))
+    members = stored(inverted_lists(distinct))
+    # Copies of one text are most like that text, and it shares more than they do among themselves.
+    values = members.select("digest", "weight", F.explode(F.slice(F.array_sort("lists.value"), 1, HUB_VALUES)).alias("value"))
+    hubs = values.groupBy("value").agg(F.max(F.struct("weight", "digest"))["digest"].alias("hub"))
     found = links(values.join(hubs, "value").filter("digest <> hub").select(F.col("digest").alias("a"), F.col("hub").alias("b")).distinct())
-    roots, lists, before, now = stored(connected(found)), stored(short_lists(distinct, similar_pct)), 0, MORE_HUBS
+    roots = stored(connected(found))
+
+    # Sketches leave some documents that only may have partners.  On full sets most of them turn out to have none.
+    exact = F.ceil(F.col("m") * similar_pct / 100)
+    enough = F.when(F.col("m") < RETAINED * similar_pct // 100, exact).otherwise(F.least(exact, F.lit(least_shared(RETAINED, similar_pct))))
+    unsure = stored(undecided(short_lists(members, enough), roots).select("digest").distinct())
+    sets = full_sets(rows, distinct.join(unsure, "digest").select("first"), words).join(unsure, "digest")
+    lists, before, now = stored(short_lists(inverted_lists(sets), exact)), 0, MORE_HUBS
     while True:
-        placed = lists.join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-        placed = checkpointed(placed.filter(priority() >= before))
-        undecided = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("value")
-        placed = checkpointed(placed.join(undecided, "value"))
+        # A few rows can have many partners, so they are spread over all tasks.
+        placed = checkpointed(undecided(lists.filter(priority() >= before), roots).repartition("digest", "value"))
         longest = placed.agg(F.max("length")).first()[0]
         if longest is None:
             return roots
