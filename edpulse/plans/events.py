@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edpulse.operators import events as E
+from edpulse.operators.variation import unusual_shares
 from edpulse.sources.layout import CLEANED, CONTROL, QUARANTINE, RAW, REPORTING_V2, Layout
 from edpulse.sources.tables import FEED_TABLE, read_layer, read_source, source_path, table_counts, write_table
 from edpulse.streaming import events as ST
+from edpulse.streaming import monitors as M
 
 # Live-view parameters.
 RECENT_N = 20
@@ -23,6 +25,8 @@ DAILY = "1 day"
 QUARTER_HOUR = "15 minutes"
 WALKOUT_ALERT_PCT = 6.0
 WALKOUT_MIN_EVENTS = 10
+# Partitions that the broker spreads the feed over.
+FEED_PARTITIONS = 8
 
 RAW_EVENTS = "ae_events_stream"
 CLEAN_EVENTS = "ae_events_stream"
@@ -35,6 +39,7 @@ RUN_LOG = "ae_event_runs"
 RUN_LOG_SCHEMA = ("week_start date, feed_rows bigint, landed_rows bigint, malformed_rows bigint, time_rejects bigint, "
                   "cleaned_rows bigint, last_landed int, last_cleaned int")
 LIVE_SNAPSHOT = "live_ae_events"
+FEED_PROGRESS = "ae_feed_progress"
 LIVE_COUNTS = "live_event_counts"
 LIVE_WALKOUTS = "live_walkout_monitor"
 
@@ -122,6 +127,11 @@ def walkout_alerts(spark: SparkSession, source_dir: str, threshold: float = WALK
     return E.walkout_alerts(walkout_rate(spark, source_dir), threshold, min_events)
 
 
+def walkout_unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider's daily walk-out share against an alert level that fits its own past."""
+    return unusual_shares(walkout_rate(spark, source_dir))
+
+
 # --- streaming chain ------------------------------------------------------------------------
 
 def _feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,38 +234,54 @@ def dedup_events_within_watermark(spark: SparkSession, source_dir: str, root: st
 
 
 def _monitor(spark: SparkSession, source_dir: str, root: str | None, bucket: str, by: tuple[str, ...],
-             table: str, columns: tuple[str, ...], feed_ended: bool) -> DataFrame:
+             table: str, feed_ended: bool, partitions: int) -> DataFrame:
     layout = Layout.for_source(spark, source_dir, root)
     land_event_stream(_feed_stream(spark, source_dir), layout)
     clean_event_stream(spark, layout)
     cleaned = read_layer(spark, layout, CLEANED, CLEAN_EVENTS)
-    events = spark.readStream.schema(cleaned.schema).parquet(layout.path(CLEANED, CLEAN_EVENTS))
+    columns = ("partition_id", "arrival_time", *by, "disposition")
+    events = (spark.readStream.schema(cleaned.schema).parquet(layout.path(CLEANED, CLEAN_EVENTS))
+              .select(*columns, F.lit(True).alias("is_event")))
     ends = spark.readStream.schema(ST.END_SCHEMA).parquet(ST.write_end_marker(cleaned, layout, table, feed_ended))
-    counted = ST.windowed_event_stream(events, ends, bucket, by).select(*columns)
-    ST.run_available_now(counted, layout, REPORTING_V2, table, table)
-    closed = read_layer(spark, layout, REPORTING_V2, table)
-    keys = closed.select(*[F.col(c).alias(f"_{c}") for c in ("window_start", *by)])
-    same = F.col("window_start") == F.col("_window_start")
-    for c in by:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    still_open = ST.windowed_event_stream(cleaned, None, bucket, by).select(*columns).join(keys, same, "left_anti")
-    return closed.unionByName(still_open)
-
-
-def live_event_counts(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = False) -> DataFrame:
-    """Streaming event counts per 15-minute window, each stored once when the watermark closes it.
-
-    Windows that are still open are returned beside the stored ones, with their events so far.
+    marks = ends.select(F.col("ended_at").alias("arrival_time"), F.lit(False).alias("is_event"))
+    closed, state = layout.path(REPORTING_V2, table), layout.path(CONTROL, f"{table}_state")
+    ST.run_batches(events.unionByName(marks, allowMissingColumns=True), layout, f"{table}_windows",
+                   lambda batch, n: M.count_windows(batch, n, closed, state, bucket, by, partitions))
+    ST.register(spark, layout, REPORTING_V2, table)
+    last = spark.read.parquet(f"{state}/progress").agg(F.max(ST.BATCH_ID)).first()[0]
+    still_open = spark.read.parquet(f"{state}/open").where(F.col(ST.BATCH_ID) == F.lit(last)).drop(ST.BATCH_ID)
+    return M.window_table(read_layer(spark, layout, REPORTING_V2, table), still_open, by)
+
+
+def live_event_counts(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = False,
+                      partitions: int = FEED_PARTITIONS) -> DataFrame:
+    """Streaming event counts per 15-minute window, each stored once when all feed partitions are past it.
+
+    ``partitions`` is how many the feed has; before that many have delivered, no window closes.  Windows that are
+    still open are returned beside the stored ones, with their events so far.
     Pass ``feed_ended=True`` only if no more events are to come; it closes and stores the last windows.
     """
-    return _monitor(spark, source_dir, root, QUARTER_HOUR, (), LIVE_COUNTS,
-                    ("window_start", "window_end", "events"), feed_ended).withColumnRenamed("events", "event_count")
+    return (_monitor(spark, source_dir, root, QUARTER_HOUR, (), LIVE_COUNTS, feed_ended, partitions)
+            .select("window_start", "window_end", F.col("events").alias("event_count")))
 
 
-def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = False) -> DataFrame:
+def live_walkout_monitor(spark: SparkSession, source_dir: str, root: str | None = None, feed_ended: bool = False,
+                         partitions: int = FEED_PARTITIONS) -> DataFrame:
     """Streaming walk-out counts per provider and hour, closed and open windows alike (see ``live_event_counts``)."""
-    return _monitor(spark, source_dir, root, HOURLY, ("org_code",), LIVE_WALKOUTS,
-                    ("org_code", "window_start", "window_end", "events", "walkouts", "walkout_pct"), feed_ended)
+    return _monitor(spark, source_dir, root, HOURLY, ("org_code",), LIVE_WALKOUTS, feed_ended, partitions)
+
+
+def live_feed_completeness(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Up to which time the live figures are complete, hour by hour, and which partition holds them back.
+
+    Each partition's progress is kept per hour of delivery, so a run reads only newly landed events.
+    """
+    layout = Layout.for_source(spark, source_dir, root)
+    land_event_stream(_feed_stream(spark, source_dir), layout)
+    path = layout.path(CONTROL, FEED_PROGRESS)
+    raw = spark.readStream.schema(read_layer(spark, layout, RAW, RAW_EVENTS).schema).parquet(layout.path(RAW, RAW_EVENTS))
+    ST.run_batches(raw, layout, FEED_PROGRESS, lambda batch, n: M.store_progress(batch, n, path))
+    return M.completeness(read_layer(spark, layout, CONTROL, FEED_PROGRESS))
 
 
 def snapshot_live_events(spark: SparkSession, layout: Layout) -> DataFrame:

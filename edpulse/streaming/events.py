@@ -22,8 +22,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from edpulse.functions.dates import parse_event_time
 from edpulse.functions.events import EVENT_FIELD_NAMES
-from edpulse.operators.events import FEED_KEYS, WALKOUT, WATERMARK_DELAY, classify_feed, first_copies
-from edpulse.functions.values import percent_of
+from edpulse.operators.events import FEED_KEYS, WATERMARK_DELAY, classify_feed, first_copies
 from edpulse.sources.layout import CONTROL, Layout
 from edpulse.sources.tables import INGESTED_AT, ensure_schema, register_external
 
@@ -43,15 +42,6 @@ def read_feed_stream(spark: SparkSession, path: str, schema: StructType, fmt: st
     return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
-def run_available_now(df: DataFrame, layout: Layout, layer: str, name: str, checkpoint: str) -> None:
-    """Append whatever is new to the table ``layer.name`` and stop; resume from ``checkpoint`` next time."""
-    path = layout.path(layer, name)
-    (df.writeStream.format("parquet").outputMode("append")
-     .option("checkpointLocation", layout.checkpoint(checkpoint))
-     .trigger(availableNow=True).start(path).awaitTermination())
-    register(df.sparkSession, layout, layer, name)
-
-
 def run_batches(df: DataFrame, layout: Layout, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
     """Pass whatever is new to ``process`` in micro-batches and stop; resume from ``checkpoint`` next time."""
     (df.writeStream.foreachBatch(process)
@@ -136,33 +126,10 @@ def clean_batch(raw: DataFrame, batch_id: int, cleaned: str, rejected: str, with
 def write_end_marker(events: DataFrame, layout: Layout, name: str, ended: bool) -> str:
     """The folder of end markers of one monitor, with a new marker if the feed has ended.
 
-    A windowed stream closes a window only when later event time arrives.  While the feed goes on,
-    its own events do that.  After its end, a marker two hours behind the last event closes the
+    A window closes only when all partitions are past it.  While the feed goes on, its own events show that.  After its end, a marker two hours behind the last event closes the
     windows that are still open; events that come after it would be late.
     """
     path = layout.path(CONTROL, f"{name}_ends")
     last = events.agg((F.max("arrival_time") + F.expr("INTERVAL 2 HOURS")).alias("ended_at")).filter("ended_at IS NOT NULL")
     last.filter(F.lit(ended)).write.mode("append").parquet(path)
     return path
-
-
-def windowed_event_stream(events: DataFrame, ends: DataFrame | None, bucket: str, by: tuple[str, ...] = (),
-                          delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Tumbling-window counts of a cleaned event stream, each window emitted once, when the
-    watermark passes its end.  Walk-outs are counted alongside."""
-    rows = events.select("arrival_time", *by, "disposition", F.lit(True).alias("_is_event"))
-    if ends is not None:
-        marks = ends.select(
-            F.col("ended_at").alias("arrival_time"),
-            *[F.lit(None).cast("string").alias(c) for c in by],
-            F.lit(None).cast("string").alias("disposition"),
-            F.lit(False).alias("_is_event"),
-        )
-        rows = rows.unionByName(marks)
-    counted = (rows.withWatermark("arrival_time", delay)
-               .groupBy(F.window("arrival_time", bucket).alias("window"), *by)
-               .agg(F.count_if("_is_event").alias("events"),
-                    F.count_if(F.col("_is_event") & (F.col("disposition") == F.lit(WALKOUT))).alias("walkouts")))
-    return counted.where(F.col("events") > 0).select(
-        *by, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "events", "walkouts", percent_of("walkouts", "events").alias("walkout_pct"))

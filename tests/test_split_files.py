@@ -37,11 +37,11 @@ def test_feed_of_several_files_that_grows(spark, root):
     source, store = f"{root}/in", f"{root}/out"
     append(spark, source, feed_rows(0, 30))
     append(spark, source, feed_rows(30, 30))
-    assert [r.event_count for r in P.live_event_counts(spark, source, root=store, feed_ended=False).collect()] == [15] * 4
+    assert [r.event_count for r in P.live_event_counts(spark, source, root=store, partitions=1).collect()] == [15] * 4
     early = read_layer(spark, Layout(store), REPORTING_V2, P.LIVE_COUNTS).collect()
-    assert all(r.events == 15 for r in early) and len(early) < 4
+    assert [r.events for r in early] == [15] * 3
     append(spark, source, feed_rows(60, 60))
-    counts = {r.window_start: r.event_count for r in P.live_event_counts(spark, source, root=store).collect()}
+    counts = {r.window_start: r.event_count for r in P.live_event_counts(spark, source, root=store, partitions=1).collect()}
     assert counts == {START + dt.timedelta(minutes=15 * k): 15 for k in range(8)}
     assert P.event_stream_bronze_ingest(spark, source, root=store).count() == 120
 
