@@ -4,9 +4,10 @@ A phrase can only be frequent if all phrases inside it are, so candidates grow w
 each length, tasks add up 64-bit hashes of the phrases whose shorter phrases passed; hashes that
 reach the least count are kept as bits of a filter of fixed size.  A collision can only add a candidate.
 
-Candidates then go into double-array tries of bounded size, which are broadcast.  Every word of a
-text starts a search; all searches advance together, one byte at a time, and the accepting states they
-pass are counted.  Counts of all tasks and tries add up to exact frequencies.
+Candidates then go into double-array tries of bounded size, which are broadcast.  A phrase's first two
+words tell its trie, so a search needs only one.  All words of a text start searches that advance
+together, one byte at a time, and the accepting states they pass are counted.  Counts of all tasks and
+tries add up to exact frequencies.
 """
 
 from __future__ import annotations
@@ -23,16 +24,16 @@ from edpulse.llm.frames import by_size, checkpointed
 from edpulse.llm.word_hashes import WORDS_AT_ONCE, extended, mixed, word_hashes
 
 #: Characters of text handled together.
-TEXT_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 2_000_000
 
 #: Bits of the filter of frequent phrases of one length (16 MB).
 FILTER_BITS = 1 << 27
 
 #: Phrases in one trie, about, and tries that one scan of the texts uses.
-TRIE_PHRASES, TRIES_AT_ONCE = 1_000_000, 4
+TRIE_PHRASES, TRIES_AT_ONCE = 300_000, 8
 
 #: Hashes or states that a task gathers before it adds them up.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 _SPACE, _BREAK = 32, 10
 _BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -116,25 +117,33 @@ def frequent_filter(texts: DataFrame, filters: list, length: int, min_count: int
 
 
 def candidates(texts: DataFrame, filters: list) -> DataFrame:
-    """``lang, phrase`` for all phrases that pass, and an empty phrase for each language."""
+    """``lang, phrase, route`` for all phrases that pass, and an empty phrase for each language.
+
+    ``route`` depends on the first two words, or on the only one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen, named = [f.value for f in filters], np.full(1, ~np.uint64(0)), set()
         for lang, words in _by_language(batches):
-            phrases = [] if lang in named else [b""]
+            phrases, routes, pair = ([], [], None) if lang in named else ([b""], [np.zeros(1, np.uint64)], None)
             named.add(lang)
+            data = words.data.tobytes()
             for n, (first, keys) in enumerate(words.keys(lang, known, len(known))):
-                passed = passes(known[n], keys)
+                passed, whole = passes(known[n], keys), keys
                 keys, place = np.unique(keys[passed], return_index=True)
                 new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys
                 start = first[passed][place[new]]
+                if n == 1:
+                    pair = np.zeros(len(words.starts), np.uint64)
+                    pair[first[passed]] = whole[passed]
+                routes.append(keys[new] if n == 0 else pair[start])
                 seen = np.sort(np.concatenate([seen, keys[new]]))
-                data = words.data.tobytes()
                 phrases += [data[a:b] for a, b in zip(words.starts[start].tolist(), words.ends[start + n].tolist())]
             if phrases:
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string())],
-                                                 names=["lang", "phrase"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                     pa.array((np.concatenate(routes) >> np.uint64(1)).view(np.int64))], names=["lang", "phrase", "route"])
 
-    return texts.mapInArrow(run, "lang string, phrase string").distinct()
+    return texts.mapInArrow(run, "lang string, phrase string, route bigint").distinct()
 
 
 def build_trie(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -200,11 +209,16 @@ def build_trie(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return base[:top + 258].copy(), check[:top + 258].copy()
 
 
-def _walk(trie: tuple[np.ndarray, np.ndarray], lang: bytes) -> int:
-    """The state behind a language, or -1."""
+def _key(lang: str, phrase: str) -> bytes:
+    """What a trie holds for a phrase: single words lie apart from longer phrases, as their searches do."""
+    return f"{2 if ' ' in phrase else 1}{lang}\n{phrase}".encode()
+
+
+def _walk(trie: tuple[np.ndarray, np.ndarray], prefix: bytes) -> int:
+    """The state behind ``prefix``, or -1."""
     base, check = trie
     state = 0
-    for b in lang + b"\n":
+    for b in prefix:
         after = int(base[state]) + b + 1
         if check[after] != state:
             return -1
@@ -212,19 +226,14 @@ def _walk(trie: tuple[np.ndarray, np.ndarray], lang: bytes) -> int:
     return state
 
 
-def accepted(trie: tuple[np.ndarray, np.ndarray], lang: str, words: Words) -> Iterator[np.ndarray]:
-    """The accepting states that the searches from all words pass; the empty phrase is accepted once per word."""
+def accepted(trie: tuple[np.ndarray, np.ndarray], start: int, data: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
+    """The accepting states that searches from state ``start`` and all places ``begins`` pass."""
     base, check = trie
-    start = _walk(trie, lang.encode())
-    if start < 0:
-        return
-    if check[base[start]] == start:
-        yield np.full(len(words.starts), base[start], np.int32)
-    for i in range(0, len(words.starts), WORDS_AT_ONCE):
-        at = words.starts[i:i + WORDS_AT_ONCE]
+    for i in range(0, len(begins), WORDS_AT_ONCE):
+        at = begins[i:i + WORDS_AT_ONCE]
         state = np.full(len(at), start, np.int32)
         while len(at):
-            byte, target = words.data[at], base[state]
+            byte, target = data[at], base[state]
             ends = np.flatnonzero((byte == _SPACE) | (byte == _BREAK))
             done = target[ends]
             yield done[check[done] == state[ends]]
@@ -233,6 +242,22 @@ def accepted(trie: tuple[np.ndarray, np.ndarray], lang: str, words: Words) -> It
             at, state = at[on] + 1, target[on]
 
 
+def counted(tries: list[tuple[int, tuple]], shards: int, filters: list[np.ndarray], lang: str, words: Words) -> Iterator[np.ndarray]:
+    """Accepting states of all words in their tries, with the trie's place in the upper half."""
+    for kind, (first, keys) in enumerate(words.keys(lang, filters, 2)):
+        passed = passes(filters[kind], keys)
+        begins, shard = words.starts[first[passed]], (keys[passed] >> np.uint64(1)) % np.uint64(shards)
+        for k, (number, trie) in enumerate(tries):
+            start = _walk(trie, f"{kind + 1}{lang}\n".encode())
+            if start < 0:
+                continue
+            upper = np.int64(k << 32)
+            if kind == 0 and trie[1][trie[0][start]] == start:
+                # The empty phrase stands for every word of the language.
+                yield np.full(len(words.starts), trie[0][start], np.int64) | upper
+            yield from (states.astype(np.int64) | upper for states in accepted(trie, start, words.data, begins[shard == number]))
+
+
 def spelled(trie: tuple[np.ndarray, np.ndarray], states: np.ndarray) -> list[bytes]:
     """The phrases of accepting states, read from the end to the start."""
     base, check = trie
@@ -251,45 +276,50 @@ def spelled(trie: tuple[np.ndarray, np.ndarray], states: np.ndarray) -> list[byt
     return [text[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
 
 
-def exact_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+def exact_counts(texts: DataFrame, phrases: DataFrame, filters: list) -> DataFrame:
     """``lang, phrase, f``: how often each phrase comes; the empty phrase has its language's number of words."""
-    spark = texts.sparkSession
-    shards = -(-phrases.count() // TRIE_PHRASES)
+    context = texts.sparkSession.sparkContext
+    shards = max(1, -(-phrases.count() // TRIE_PHRASES))
 
     def build(group: pa.Table) -> pa.Table:
-        keys = [f"{lang}\n{phrase}".encode() for lang, phrase in zip(group["lang"].to_pylist(), group["phrase"].to_pylist())]
-        base, check = build_trie(keys)
-        return pa.table({"base": pa.array([base.tobytes()], pa.binary()), "check": pa.array([check.tobytes()], pa.binary())})
+        base, check = build_trie([_key(lang, phrase) for lang, phrase in zip(group["lang"].to_pylist(), group["phrase"].to_pylist())])
+        return pa.table({"shard": group["shard"][:1], "base": pa.array([base.tobytes()], pa.binary()), "check": pa.array([check.tobytes()], pa.binary())})
 
-    shard = F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, shards)))
-    tries = checkpointed(phrases.withColumn("shard", shard).groupBy("shard").applyInArrow(build, "base binary, check binary"))
+    routed = phrases.withColumn("shard", F.pmod("route", F.lit(shards)))
+    tries = checkpointed(routed.groupBy("shard").applyInArrow(build, "shard bigint, base binary, check binary"))
     parts, held = [], []
 
     def scan() -> None:
-        tables = spark.sparkContext.broadcast(list(held))
+        tables = list(held)
+
+        def load() -> list[tuple[int, tuple]]:
+            return [(shard, table.value) for shard, table in tables]
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (states.astype(np.int64) | (k << 32) for lang, words in _by_language(batches)
-                     for k, trie in enumerate(tables.value) for states in accepted(trie, lang, words))
+            loaded, known = load(), [f.value for f in filters]
+            found = (states for lang, words in _by_language(batches) for states in counted(loaded, shards, known, lang, words))
             for states, counts in _added_up(found):
                 yield pa.RecordBatch.from_arrays([pa.array(states), pa.array(counts)], names=["state", "n"])
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loaded = load()
             for batch in batches:
                 state, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                for k, trie in enumerate(tables.value):
+                for k, (_, trie) in enumerate(loaded):
                     own = state >> 32 == k
-                    keys = [key.decode().rpartition("\n") for key in spelled(trie, state[own] & 0xFFFFFFFF)]
+                    keys = [key[1:].decode().rpartition("\n") for key in spelled(trie, state[own] & 0xFFFFFFFF)]
                     yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in keys], pa.string()), pa.array([x[2] for x in keys], pa.string()),
                                                       pa.array(n[own])], names=["lang", "phrase", "f"])
 
         summed = texts.mapInArrow(count, "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
-        parts.append(summed.mapInArrow(spell, "lang string, phrase string, f bigint"))
+        parts.append(checkpointed(summed.mapInArrow(spell, "lang string, phrase string, f bigint")))
+        for _, table in held:
+            table.destroy()
         held.clear()
 
-    # Each trie has a bounded size, and the driver holds a few at a time.
+    # Each trie has a bounded size; the driver passes them on one by one and releases them after each scan.
     for row in tries.toLocalIterator():
-        held.append((np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32)))
+        held.append((row.shard, context.broadcast((np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32)))))
         if len(held) == TRIES_AT_ONCE:
             scan()
     if held or not parts:
@@ -297,7 +327,7 @@ def exact_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return checkpointed(out)
+    return out
 
 
 def _joined(words: Column) -> Column:
@@ -321,7 +351,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     filters: list = []
     for length in range(1, max_words + 1):
         filters.append(docs.sparkSession.sparkContext.broadcast(frequent_filter(texts, filters, length, min_count)))
-    counts = exact_counts(texts, checkpointed(candidates(texts, filters)))
+    counts = exact_counts(texts, checkpointed(candidates(texts, filters)), filters)
     return rank_phrases(counts, min_count, absorbed_pct, top)
 
 
