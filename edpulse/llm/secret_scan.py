@@ -29,8 +29,11 @@ _EDGE = r"(?-i:(?<![a-z])|(?=[A-Z]))"
 _NAME = r"(?:(?<![\p{L}\p{N}])(?<!://)|(?-i:(?<=[a-z0-9])(?=[A-Z])))(?:pg)?"
 
 # A secret goes on to a blank or quote, or to a separator before a blank, a tag or the next name.
-_STOP = r"""(?:[\s"']|\z|[,;&<](?:[\s"'/]|\z|[\w.-]+\x20*[:=>]))"""
-_SECRET = r"""(?=[^\s"']{4})[^\s"',;&<]++(?:(?!""" + _STOP + r""")[,;&<][^\s"',;&<]*+){0,20}"""
+_STOP = r"""(?:[\s"']|\z|[,;&<](?:[\s"'/]|\z|[\w.-]++\x20*+[:=>]))"""
+_SECRET = r"""(?=[^\s"']{4})[^\s"',;&<]++(?:(?!""" + _STOP + r""")[,;&<][^\s"',;&<]*+)*+"""
+
+# What comes before the password in an address; the pattern of secrets matches it too, and its length is taken off.
+_LOGIN = r"""://[^\s:/?#@"'<>]*+:"""
 
 #: Weak patterns by kind: identifiers, secrets and endpoints.  ``user:password@`` in an address is an
 #: identifier and a secret.  Assigned secrets that the strong pattern covers to their end are left to it.
@@ -38,7 +41,7 @@ WEAK = {
     "identifier": "(?i)" + _EDGE + r"""(?:(?<=://)[^\s:/?#@"'<>]+(?=:[^\s/?#"'<>]+@)|""" + _NAME
                   + r"(?:user(?:[_\x20-]?(?:name|id))?|login|account|e-?mail|client[_-]?id|(?<!secret)(?<!secret[_-])access[_-]?key(?:[_-]?id)?)"
                   + _ASSIGNED + r"[A-Za-z0-9._@+-]{3,})",
-    "weak_secret": r"""(?i)(?:(?<=:)(?<=://[^\s:/?#@"'<>]{0,100}:)[^\s/?#"'<>]+(?=@)"""
+    "weak_secret": "(?i)(?:" + _LOGIN + r"""[^\s/?#"'<>]+(?=@)"""
                    + r"|(?=[apst])(?<!://)(?:password|passwd|secret|token|api_?key)" + _ASSIGNED + r"(?![A-Za-z0-9+/_.=-]{8,}+" + _STOP + ")" + _SECRET
                    + r"|(?=[aps])(?:secret[_-]?(?:access[_-]?)?key|api-key|passphrase|passcode)" + _ASSIGNED + _SECRET
                    + "|(?=[apc])" + _EDGE + _NAME + r"(?:pass|pwd|pin|auth|private[_-]?key|credentials?)" + _ASSIGNED + _SECRET + ")",
@@ -55,18 +58,20 @@ def _spans(text: Column, kind: str, pattern: str, least: Column | None = None) -
     """All leftmost non-overlapping matches as spans in code points.
 
     Splitting at the pattern gives the text between the matches, so running lengths give
-    their positions.  ``least`` says of each match whether it counts.
+    their positions.  ``least`` says of each match whether it counts.  The start of an address
+    before its password is no part of the span.
     """
     between, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.transform(found, lambda m, i: F.struct(
         F.length(F.get(between, i)).cast("bigint").alias("gap"), F.length(m).cast("bigint").alias("size"),
+        F.length(F.regexp_extract(m, "^" + _LOGIN, 0)).alias("lead"),
         (F.lit(True) if least is None else F.get(least, i)).alias("counts")))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
     rank = KINDS.index(kind)
 
     def add(done: Column, part: Column) -> Column:
         begin = done["at"] + part["gap"]
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (begin + part["size"]).alias("end"))
+        span = F.struct((begin + part["lead"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (begin + part["size"]).alias("end"))
         return F.struct((begin + part["size"]).alias("at"),
                         F.when(part["counts"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
