@@ -148,6 +148,8 @@ def train(texts: list[str], languages: list[str], rounds: int = 40, rate: float
             pieces.append((" ".join(words[at:at + 60]), names.index(language)))
     random.shuffle(pieces)
     words = split_words([p for p, _ in pieces])
+    if not len(words.hashes):
+        return Model([], np.zeros((1, 0), np.float32), np.zeros((0, 0)), words.hashes)
     truth = np.repeat(np.array([y for _, y in pieces], np.int64), words.per_text)
     frequent, counts = np.unique(words.hashes, return_counts=True)
     lexicon = np.sort(frequent[np.argsort(-counts, kind="stable")[:LEXICON]])
@@ -176,29 +178,31 @@ def train(texts: list[str], languages: list[str], rounds: int = 40, rate: float
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_texts: int = 1000, most_chars: int = 10_000) -> Model:
-    """A field learned from at most ``most_texts`` texts of up to ``most_chars`` characters.
+    """A field learned from at most ``most_texts`` texts; of longer ones, from a piece of ``most_chars`` characters.
 
     Languages share the texts evenly, as far as they have them; those of least hash are taken of each.
 
-    Rows without a language or text are left out.  Without any rows there is nothing to learn: an error.
+    The piece lies anywhere in the text, as the text's hash says.  Rows without a language or text are left out.
+    Without words in any other row the field knows no language.
     """
-    usable = labelled.filter(F.col(lang_col).isNotNull() & F.length(text_col).between(1, most_chars))
+    usable = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     hashed = usable.select(F.xxhash64(text_col).alias("place"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     # Only hashes are compared over the whole table; texts leave their tasks once they are chosen.
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     chosen = (hashed.select("place", "lang").distinct().withColumn("turn", turn).filter(F.col("turn") <= most_texts)
               .orderBy("turn", "place").limit(most_texts).drop("turn"))
-    rows = hashed.join(F.broadcast(chosen), ["place", "lang"]).groupBy("place").agg(F.min(F.struct("text", "lang")).alias("row"))
+    begin = F.pmod("place", F.greatest(F.length("text") - most_chars, F.lit(0)) + 1) + 1
+    piece = F.substring("text", begin.cast("int"), F.lit(most_chars))
+    rows = hashed.join(F.broadcast(chosen), ["place", "lang"]).withColumn("text", piece)
+    rows = rows.groupBy("place").agg(F.min(F.struct("text", "lang")).alias("row"))
     rows = [r["row"] for r in rows.orderBy("place").collect()]
-    if not rows:
-        raise ValueError("no text with a known language to learn from")
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
 def identify(texts: list[str], model: Model) -> tuple[list[str], np.ndarray]:
-    """Language and mean word probability of each text; ``und`` and 0 without letters."""
+    """Language and mean word probability of each text; ``und`` and 0 without letters or known languages."""
     words = split_words(texts)
-    if not len(words.hashes):
+    if not len(words.hashes) or not model.languages:
         return ["und"] * len(texts), np.zeros(len(texts))
     chances, _ = forward_backward(model.scores(words), model.transition, *chains(words.per_text))
     has = words.per_text > 0
@@ -232,7 +236,12 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str
 
 
 def keep_recognised(docs: DataFrame, model: Model, text_col: str = "text", least: float = 0.3) -> DataFrame:
-    """``docs`` without the rows whose language can't be told: no letters, or a score under ``least``."""
+    """``docs`` without the rows whose language can't be told: no letters, or a score under ``least``.
+
+    A model that knows no language tells nothing about texts with letters, so they all stay.
+    """
+    if not model.languages:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
     lang, score = free_name(docs, "lang_pred"), free_name(docs, "score")
     known = predict(docs, model, text_col, lang, score, keep_text=True)
     return known.filter((F.col(lang) != "und") & (F.col(score) >= least)).select(*docs.columns)
