@@ -87,8 +87,8 @@ def short_tail(length: int, room: int) -> list[int]:
 class _Packer:
     """The line of tokens of one task, from the first document that is not wholly packed."""
 
-    def __init__(self, room: int, first_sequence: int):
-        self.room, self.sequence = room, first_sequence
+    def __init__(self, room: int, first_sequence: int, with_ids: bool):
+        self.room, self.sequence, self.with_ids = room, first_sequence, with_ids
         self.documents: list[tuple[object, bytes, int]] = []  # id, ids, place of its start
         self.cuts, self.costs, self.end = [0], [0], 0
 
@@ -116,7 +116,8 @@ class _Packer:
                 document, ids, place = self.documents[k]
                 stop = min(end, place + len(ids) // 4)
                 part = memoryview(ids)[4 * (at - place):4 * (stop - place)]
-                pieces.append((document, at - place, stop - at, zlib.crc32(part), len(ids) // 4, self.sequence, at - start))
+                pieces.append((document, at - place, stop - at, zlib.crc32(part), len(ids) // 4, self.sequence, at - start,
+                               *([np.frombuffer(part, "<i4")] if self.with_ids else [])))
                 at = stop
             start, self.sequence = end, self.sequence + 1
         if not last:
@@ -127,33 +128,34 @@ class _Packer:
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-         room: int = 2048, end_id: int = 1) -> DataFrame:
+         room: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """One row per piece of a document: ``<id>, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
 
     Each document is its token ids and ``end_id``; null and empty texts are ``end_id`` alone.  ``start`` counts
     the document's ids before the piece and ``offset`` those before it in its sequence.  Every id lies in
-    exactly one piece.  Repeated rows are packed one by one; other columns are not returned.  Documents
+    exactly one piece; ``with_ids`` adds them as the array ``ids``.  Repeated rows are packed one by one; other columns are not returned.  Documents
     keep the order of ``docs`` within each of its partitions; sequence ids are unique, not gapless.
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    schema += ", ids array<int>" if with_ids else ""
     names = [x.split()[0] for x in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(path)
         sentence_end = np.zeros(1 << 16, bool)
         sentence_end[encoder.sentence_ends] = True
-        packer, end = _Packer(room, TaskContext.get().partitionId() << 32), np.array([end_id], "<u4").tobytes()
-        id_type = None
+        packer, end = _Packer(room, TaskContext.get().partitionId() << 32, with_ids), np.array([end_id], "<u4").tobytes()
+        types = [None, *[pa.int64()] * 6, pa.list_(pa.int32())]
 
         def rows(last: bool) -> pa.RecordBatch:
             columns = list(zip(*packer.windows(last))) or [[]] * len(names)
-            return pa.RecordBatch.from_arrays([pa.array(c, id_type if i == 0 else pa.int64()) for i, c in enumerate(columns)], names=names)
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, types)], names=names)
 
         for batch in batches:
-            id_type = batch.column(0).type
+            types[0] = batch.column(0).type
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
                 packer.add(document, ids, *document_cuts(np.frombuffer(ids, "<u4"), sentence_end))

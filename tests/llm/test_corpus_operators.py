@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -176,6 +177,8 @@ LOGINS = [
     ("DB_HOST=db.example.org\nDB_PASS=hunter2", ["hunter2"], ["db.example.org"]),
     ("see postgres://user:password@db.example.org/sales", ["user", "password"], ["postgres://", "@db.example.org/sales"]),
     ("redis://:hunter2@db.example.org:6379", ["hunter2"], ["@db.example.org:6379"]),
+    ("user=maria\npassword=" + "x&" * 30 + "END!", ["&x", "END"], []),
+    ("postgres://" + "u" * 130 + ":hunter2@db.example.org", ["uu", "hunter2"], ["@db.example.org"]),
     ("password: hunter2", [], ["hunter2"]),
     ("http://db.example.org:8080/a@b is up", [], ["http://db.example.org:8080/a@b is up"]),
 ]
@@ -188,6 +191,42 @@ def test_parts_of_common_logins_are_linked(spark):
         assert not [x for x in gone if x in clean[i]] and all(x in clean[i] for x in kept), (text, clean[i])
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    secrets = ["x&" * 500_000 + "END!", "," * 1_000_000 + "END!"]  # made up for the test
+    docs = spark.createDataFrame([(i, f"user=maria\npwd=a{s} is old") for i, s in enumerate(secrets)], "doc_id bigint, text string")
+    assert {r.text for r in secret_scan.redact_secrets(docs).collect()} == {"[SECRET]\n[SECRET] is old"}
+
+
+def plain_links(text, scope=200):
+    """Weak parts with complementary ones near them, comparing every part with every other."""
+    parts = [(m.start(), m.end(), "identifier") for m in regex.finditer(secret_scan.ACCESS, text) if len(m[0]) >= 16]
+    parts += [(m.start(), m.end(), "secret") for m in regex.finditer(secret_scan.HEX, text)]
+    parts += [(m.start(), m.end(), "secret") for m in regex.finditer(secret_scan.ASSIGN, text) if len(m[2]) >= 8]
+    weak = []
+    for kind, pattern in secret_scan.WEAK.items():
+        for m in regex.finditer(pattern.replace(r"\z", r"\Z"), text):
+            skipped = text.index(":", m.start() + 3) + 1 - m.start() if m[0].startswith("://") else 0
+            weak.append((m.start() + skipped, m.end(), kind.removeprefix("weak_")))
+    parts += weak
+
+    def near(part, role):
+        return any(p[2] == role and p is not part and max(p[0] - part[1], part[0] - p[1]) <= scope for p in parts)
+
+    needs = {"identifier": lambda p: near(p, "secret"), "secret": lambda p: near(p, "identifier") or near(p, "endpoint"),
+             "endpoint": lambda p: near(p, "identifier") and near(p, "secret")}
+    return sorted(p for p in weak if needs[p[2]](p))
+
+
+def test_links_equal_comparing_all_parts(spark):
+    r = random.Random(8)
+    texts = ["".join(r.choice([*(t for t, _, _ in LOGINS), "é plain words ", "x" * 150]) + r.choice(["\n", " ", " " * 90])
+                     for _ in range(r.randint(1, 9))) for _ in range(150)]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for row in found:
+        got = sorted((s.start, s.end, s.kind.removeprefix("weak_")) for s in row.linked)
+        assert got == plain_links(texts[row.doc_id]), texts[row.doc_id]
+
+
 def test_top_vectors_equal_brute_force(spark):
     r = np.random.default_rng(1)
     vectors = np.round(r.normal(size=(400, 6)), 1).astype(np.float32)
@@ -220,6 +259,20 @@ def test_rare_languages_are_learned(spark):
     assert language_id.fit(spark.createDataFrame(rows, "text string, lang string"), most_texts=20).languages == ["xx", "yy"]
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    rows = [(prose(1, 3000), "xx"), ("mulo kimu " * 3000, "yy")]
+    assert language_id.fit(spark.createDataFrame(rows, "text string, lang string")).languages == ["xx", "yy"]
+
+
+def test_without_known_languages_nothing_is_told(odd, empty):
+    for docs in (odd, empty):
+        model = language_id.fit(docs.withColumn("lang", F.lit(None).cast("string")))
+        assert {(r.lang_pred, r.score) for r in language_id.predict(docs, model).collect()} <= {("und", 0.0)}
+        assert language_id.keep_recognised(docs, model).count() == docs.filter("doc_id is null or doc_id > 3").count()
+    digits = odd.sparkSession.createDataFrame([("12 34", "xx")], "text string, lang string")
+    assert language_id.fit(digits).languages == []
+
+
 def test_forward_backward_equals_enumeration():
     scores, move = np.random.default_rng(2).normal(size=(2, 4, 3)), np.random.default_rng(3).normal(size=(3, 3))
     got, _ = language_id.forward_backward(scores[0], move, np.zeros(4, int), np.arange(4))
