@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from edpulse.plans import comparisons, reports
+from edpulse.plans import comparisons, reports, totals
 from edpulse.plans.sql import available, reference_sql
 
 TABLES = ("ae_monthly_returns", "ae_provider_returns", "nel_growth_returns", "supplementary_cells",
@@ -41,7 +41,7 @@ def duck_rows(folder, sql):
 @pytest.mark.parametrize("name", available())
 def test_query_matches_reference_sql(spark, data_dir, root, name, folder_name):
     folder = os.path.join(data_dir, folder_name)
-    fn = getattr(reports, name, None) or getattr(comparisons, name)
+    fn = next(getattr(m, name) for m in (reports, comparisons, totals) if hasattr(m, name))
     kwargs = {"root": root} if "root" in fn.__code__.co_varnames else {}
     df = fn(spark, folder, **kwargs)
     want, cols = duck_rows(folder, reference_sql(name))
