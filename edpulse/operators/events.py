@@ -13,6 +13,8 @@ two-level prefix scan over stored range partitions, never a single global window
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,10 +74,13 @@ def first_copies(valid: DataFrame, key: str = "event_id") -> DataFrame:
     return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in payload])
 
 
-def clean_events(feed: DataFrame) -> DataFrame:
-    """Clean events: valid decoded rows, one per id, the earliest-enqueued copy."""
-    firsts = first_copies(valid_events(decode_events(feed)))
-    return firsts.select(*FEED_KEYS, *EVENT_FIELD_NAMES)
+def clean_events(feed: DataFrame, columns: Sequence[str] = (*FEED_KEYS, *EVENT_FIELD_NAMES)) -> DataFrame:
+    """Clean events: valid decoded rows, one per id, the earliest-enqueued copy.
+
+    Only ``columns`` are returned and, beside the id and the enqueue order, shuffled.
+    """
+    needed = dict.fromkeys(("event_id", *ENQUEUE_ORDER, *columns))
+    return first_copies(valid_events(decode_events(feed)).select(*needed)).select(*columns)
 
 
 def ordered_slices(df: DataFrame, order: tuple[str, ...], chunks: int | None = None) -> DataFrame:

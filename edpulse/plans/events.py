@@ -1,6 +1,7 @@
 """Named event-feed queries and the live-event refresh over a folder of raw tables.
 
-Batch views are computed from the feed table directly; the streaming jobs land,
+Batch views are computed from the feed table directly; ``partitions`` deals a feed of few files out to
+that many tasks first.  The streaming jobs land,
 clean and monitor the feed through checkpointed ``availableNow`` queries.  All
 event views share one definition of a clean event: a decodable body with a valid
 arrival time, one per event id, the earliest-enqueued copy.
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edpulse.functions.events import EVENT_FIELD_NAMES
 from edpulse.operators import events as E
 from edpulse.operators.variation import unusual_shares
 from edpulse.sources.layout import CLEANED, CONTROL, QUARANTINE, RAW, REPORTING_V2, Layout
@@ -50,8 +52,9 @@ def feed(spark: SparkSession, source_dir: str, partitions: int | None = None) ->
     return rows.repartition(partitions) if partitions else rows
 
 
-def clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return E.clean_events(feed(spark, source_dir))
+def clean(spark: SparkSession, source_dir: str, *columns: str, partitions: int | None = None) -> DataFrame:
+    """These columns of the clean events, or all of them."""
+    return E.clean_events(feed(spark, source_dir, partitions), columns or (*E.FEED_KEYS, *EVENT_FIELD_NAMES))
 
 
 def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,34 +94,34 @@ def event_feed_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.feed_quality(feed(spark, source_dir))
 
 
-def recent_events(spark: SparkSession, source_dir: str, n: int = RECENT_N) -> DataFrame:
+def recent_events(spark: SparkSession, source_dir: str, n: int = RECENT_N, partitions: int | None = None) -> DataFrame:
     """The most recent clean events, newest first."""
-    return E.recent_events(clean(spark, source_dir), n)
+    return E.recent_events(clean(spark, source_dir, *EVENT_FIELD_NAMES, partitions=partitions), n)
 
 
-def latest_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_event_time(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Latest arrival time among clean events and how many there are."""
-    return E.latest_event_time(clean(spark, source_dir))
+    return E.latest_event_time(clean(spark, source_dir, "arrival_time", partitions=partitions))
 
 
-def event_mix_by_disposition(spark: SparkSession, source_dir: str) -> DataFrame:
+def event_mix_by_disposition(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Count and share of clean events by disposition."""
-    return E.event_mix(clean(spark, source_dir), "disposition")
+    return E.event_mix(clean(spark, source_dir, "disposition", partitions=partitions), "disposition")
 
 
-def event_mix_by_attendance_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def event_mix_by_attendance_type(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Count and share of clean events by attendance type."""
-    return E.event_mix(clean(spark, source_dir), "attendance_type")
+    return E.event_mix(clean(spark, source_dir, "attendance_type", partitions=partitions), "attendance_type")
 
 
-def events_over_time(spark: SparkSession, source_dir: str, bucket: str = HOURLY) -> DataFrame:
+def events_over_time(spark: SparkSession, source_dir: str, bucket: str = HOURLY, partitions: int | None = None) -> DataFrame:
     """Clean event counts per hour of arrival."""
-    return E.events_over_time(clean(spark, source_dir), bucket)
+    return E.events_over_time(clean(spark, source_dir, "arrival_time", partitions=partitions), bucket)
 
 
-def walkout_rate(spark: SparkSession, source_dir: str, bucket: str = DAILY) -> DataFrame:
+def walkout_rate(spark: SparkSession, source_dir: str, bucket: str = DAILY, partitions: int | None = None) -> DataFrame:
     """Share of patients leaving before treatment per provider and day."""
-    return E.walkout_counts(clean(spark, source_dir), bucket)
+    return E.walkout_counts(clean(spark, source_dir, "org_code", "arrival_time", "disposition", partitions=partitions), bucket)
 
 
 def walkout_alerts(spark: SparkSession, source_dir: str, threshold: float = WALKOUT_ALERT_PCT,

@@ -151,6 +151,14 @@ def test_redeliveries(spark, case):
     assert got == want
 
 
+def test_views_shuffle_only_what_they_need(spark, case):
+    folder, _ = case
+    plan = P.latest_event_time(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    packed = re.findall(r"partial_min\((?:named_)?struct\((.*?)\)", plan)
+    assert packed and all("arrival_time" in p and "disposition" not in p and "partition_id" not in p for p in packed)
+    assert P.latest_event_time(spark, folder, partitions=3).collect() == P.latest_event_time(spark, folder).collect()
+
+
 def test_mixes_and_views(spark, case):
     folder, (*_, first, _) = case
     n = len(first)
