@@ -51,15 +51,16 @@ def whole_value(b: Column, marked: Column) -> Column:
     return F.when(F.try_variant_get(marked, "$[1]", "string") == F.md5(b.cast("binary")), F.variant_get(marked, "$[0]", "variant"))
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def known_fields(v: Column) -> Column:
+    """The known fields of an object as a struct of variants, found in one pass; NULL for any other value."""
+    return F.try_variant_get(v, "$", "struct<" + ", ".join(f"{name}: variant" for name in EVENT_FIELD_NAMES) + ">")
 
 
-def decoded_struct(b: Column, v: Column, types: list[Column]) -> Column:
+def decoded_struct(b: Column, known: Column, types: list[Column]) -> Column:
     """A struct of ``reason`` and the eight typed event fields.
 
-    ``b`` is the body text, ``v`` its parsed variant and ``types`` the JSON type names of
-    the eight fields (``schema_of_variant`` of each).  ``reason`` is NULL for a decodable
+    ``b`` is the body text, ``known`` its ``known_fields`` and ``types`` their JSON type names
+    (``schema_of_variant`` of each).  ``reason`` is NULL for a decodable
     body, else one of ``null_body``, ``empty_body``, ``not_json`` (not exactly one complete
     JSON object) or ``wrong_type`` (an object whose known field has the wrong JSON type).
     """
@@ -67,19 +68,18 @@ def decoded_struct(b: Column, v: Column, types: list[Column]) -> Column:
     for (name, kind), t in zip(EVENT_FIELDS, types):
         if kind == "int":
             ok = t.isNull() | (t == "VOID") | (t.isin(*_INTEGER_TYPES)
-                                               & F.try_variant_get(v, f"$.{name}", "int").isNotNull())
+                                               & F.try_variant_get(known[name], "$", "int").isNotNull())
         else:
             ok = t.isNull() | (t == "VOID") | t.isin(*_STRING_TYPES)
         types_ok = ok if types_ok is None else (types_ok & ok)
-    whole_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
     reason = (
         F.when(b.isNull(), F.lit(NULL_BODY))
         .when(b.rlike(r"^\s*$"), F.lit(EMPTY_BODY))
-        .when(v.isNull() | ~F.coalesce(whole_object, F.lit(False)), F.lit(NOT_JSON))
+        .when(known.isNull(), F.lit(NOT_JSON))
         .when(~types_ok, F.lit(WRONG_TYPE))
     )
     fields = [
-        F.try_variant_get(v, f"$.{name}", "int" if kind == "int" else "string").alias(name)
+        F.try_variant_get(known[name], "$", "int" if kind == "int" else "string").alias(name)
         for name, kind in EVENT_FIELDS
     ]
     return F.struct(reason.alias("reason"), *fields)
@@ -89,8 +89,8 @@ def payload_struct(body: Column | str = "body") -> Column:
     """``decoded_struct`` of a body column as one expression (parses the body once per
     reference; use ``decode_payloads`` on DataFrames)."""
     b = F.col(body) if isinstance(body, str) else body
-    v = whole_value(b, marked_body(b))
-    return decoded_struct(b, v, [_field_type(v, name) for name, _ in EVENT_FIELDS])
+    known = known_fields(whole_value(b, marked_body(b)))
+    return decoded_struct(b, known, [F.schema_of_variant(known[name]) for name in EVENT_FIELD_NAMES])
 
 
 def payload_columns(body: Column | str = "body") -> tuple[Column, list[Column]]:
@@ -102,14 +102,14 @@ def payload_columns(body: Column | str = "body") -> tuple[Column, list[Column]]:
 def decode_payloads(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns and ``body``, plus ``reason`` and the eight event fields.
 
-    The body is parsed once into a variant column, each field's JSON type is projected
-    once, and the decoded struct is emitted through ``inline``: Catalyst neither inlines
+    The body is parsed once into a variant column, its known fields are taken out together, each
+    field's JSON type is projected once, and the decoded struct is emitted through ``inline``: Catalyst neither inlines
     projections into a generator nor pushes filters on its output below it, so a filter on
     ``reason`` cannot copy the parse into itself.  All of it stays in generated code.
     """
     marked = df.select(*keep, body, marked_body(F.col(body)).alias("_marked"))
-    parsed = marked.select(*keep, body, whole_value(F.col(body), F.col("_marked")).alias("_v"))
-    v = F.col("_v")
-    typed = parsed.select(*keep, body, "_v", *[_field_type(v, n).alias(f"_t{i}") for i, (n, _) in enumerate(EVENT_FIELDS)])
-    decoded = decoded_struct(F.col(body), v, [F.col(f"_t{i}") for i in range(len(EVENT_FIELDS))])
+    parsed = marked.select(*keep, body, known_fields(whole_value(F.col(body), F.col("_marked"))).alias("_known"))
+    known = F.col("_known")
+    typed = parsed.select(*keep, body, "_known", *[F.schema_of_variant(known[n]).alias(f"_t{i}") for i, n in enumerate(EVENT_FIELD_NAMES)])
+    decoded = decoded_struct(F.col(body), known, [F.col(f"_t{i}") for i in range(len(EVENT_FIELDS))])
     return typed.select(*keep, body, F.inline(F.array(decoded)))
