@@ -1,21 +1,24 @@
 """Collocations: phrases whose words stand together more often than their parts would suggest.
 
 A phrase can only be frequent if all phrases inside it are, so candidates grow word by word.  For
-each length, tasks add up 64-bit hashes of the phrases whose shorter phrases passed; hashes that
-reach the least count are kept as bits of a filter of fixed size.  A collision can only add a candidate.
-
-Candidates then go into double-array tries of bounded size, which are broadcast.  A phrase's first two
-words tell its trie, so a search needs only one.  All words of a text start searches that advance
-together, one byte at a time, and the accepting states they pass are counted.  Counts of all tasks and
-tries add up to exact frequencies.
+each length, tasks add up hashes of the phrases whose shorter phrases passed; hashes that reach the
+least count are kept as bits of a filter of fixed size.  A collision can only add a candidate.
+
+The texts are then read once more.  Each slice of them puts the candidates that it repeats into
+double-array tries of bounded size.  All words start searches that advance together, one byte at a
+time, and the accepting states they pass are counted.  Candidates that a slice has once need no search.
+Counts of all slices add up to exact frequencies, phrase by phrase, so the number of scans doesn't
+depend on how many phrases are frequent.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +26,14 @@ from pyspark.sql import functions as F
 from edpulse.llm.frames import by_size, checkpointed
 from edpulse.llm.word_hashes import WORDS_AT_ONCE, extended, mixed, word_hashes
 
-#: Characters of text handled together.
-TEXT_AT_ONCE = 2_000_000
+#: Characters of text handled together: while hashes are gathered, and for one trie.
+TEXT_AT_ONCE, TRIE_TEXT = 2_000_000, 12_000_000
 
-#: Bits of the filter of frequent phrases of one length (16 MB).
-FILTER_BITS = 1 << 27
+#: Bits of the filter of frequent phrases of one length (16 MB), and how many of them one group decides.
+FILTER_BITS, BLOCK_BITS = 1 << 27, 1 << 16
 
-#: Phrases in one trie, about, and tries that one scan of the texts uses.
-TRIE_PHRASES, TRIES_AT_ONCE = 300_000, 8
+#: Phrases in one trie, about, and different phrases whose counts one group adds up.
+TRIE_PHRASES, GROUP_PHRASES = 300_000, 50_000
 
 #: Hashes or states that a task gathers before it adds them up.
 GATHERED = 1 << 21
@@ -68,15 +71,15 @@ class Words:
 
 
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the filter has the bit of each key."""
-    at = keys % np.uint64(FILTER_BITS)
+    """Whether the filter has the bit of each key, which its upper bits tell."""
+    at = keys // np.uint64((1 << 64) // FILTER_BITS)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+def _by_language(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, Words]]:
     for batch in batches:
         langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for part in by_size(texts, TEXT_AT_ONCE):
+        for part in by_size(texts, size):
             own: dict[str, list[str]] = {}
             for lang, text in zip(langs[part], texts[part]):
                 own.setdefault(lang, []).append(text)
@@ -96,54 +99,77 @@ def _added_up(found: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.unique(np.concatenate(held), return_counts=True)
 
 
+def _cut(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each edge and the next."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def frequent_filter(texts: DataFrame, filters: list, length: int, min_count: int) -> np.ndarray:
     """Bits of the phrases of ``length`` words that may come ``min_count`` times."""
+    # More than the least count need not be told apart, so most counts take one byte.
+    small = np.min_scalar_type(min_count)
+    width = np.uint64((1 << 64) // FILTER_BITS * BLOCK_BITS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [f.value for f in filters]
-        last = ([*words.keys(lang, known, length)][-1][1] for lang, words in _by_language(batches))
+        last = ([*words.keys(lang, known, length)][-1][1] for lang, words in _by_language(batches, TEXT_AT_ONCE))
         for keys, counts in _added_up(last):
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-
-    sums = texts.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    # Bits meet before they are packed, so each block of bits is built once.
-    placed = sums.select(F.bitmap_bucket_number(bit).alias("block"), F.bitmap_bit_position(bit).alias("at")).repartition("block")
-    blocks = placed.groupBy("block").agg(F.bitmap_construct_agg("at"))
+            block = (keys // width).astype(np.int32)
+            first = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+            edges = np.r_[first, len(keys)]
+            # 32 bits below those of the block: the upper half is the place in it, the rest tells most phrases apart.
+            rest = (keys % width // (width >> np.uint64(32))).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(block[first]), _cut(rest, edges), _cut(np.minimum(counts, min_count).astype(small), edges)],
+                                             names=["block", "keys", "n"])
+
+    def add(group: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (("keys", np.uint32), ("n", small)))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        frequent = keys[first[np.add.reduceat(n[order], first, dtype=np.int64) >= min_count]]
+        bits = np.zeros(BLOCK_BITS, bool)
+        bits[frequent >> 16] = True
+        return pa.table({"block": group["block"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    sums = texts.mapInArrow(run, "block int, keys binary, n binary").groupBy("block").applyInArrow(add, "block int, bits binary")
     out = np.zeros(FILTER_BITS // 8, np.uint8)
     # At most FILTER_BITS bits in all.
-    for block, bits in blocks.collect():
-        out[(block - 1) * len(bits):block * len(bits)] = np.frombuffer(bits, np.uint8)
+    for block, bits in sums.collect():
+        out[block * len(bits):(block + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
     return out
 
 
-def candidates(texts: DataFrame, filters: list) -> DataFrame:
-    """``lang, phrase, route`` for all phrases that pass, and an empty phrase for each language.
+def candidates(words: Words, lang: str, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last words of the different phrases that pass, and whether each comes more than once."""
+    found = []
+    for n, (first, keys) in enumerate(words.keys(lang, filters, len(filters))):
+        passed = passes(filters[n], keys)
+        _, place, times = np.unique(keys[passed], return_index=True, return_counts=True)
+        start = first[passed][place]
+        found.append((start, start + n, times > 1))
+    start, last, repeated = map(np.concatenate, zip(*found))
+    return start, last, repeated
 
-    ``route`` depends on the first two words, or on the only one.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, named = [f.value for f in filters], np.full(1, ~np.uint64(0)), set()
-        for lang, words in _by_language(batches):
-            phrases, routes, pair = ([], [], None) if lang in named else ([b""], [np.zeros(1, np.uint64)], None)
-            named.add(lang)
-            data = words.data.tobytes()
-            for n, (first, keys) in enumerate(words.keys(lang, known, len(known))):
-                passed, whole = passes(known[n], keys), keys
-                keys, place = np.unique(keys[passed], return_index=True)
-                new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys
-                start = first[passed][place[new]]
-                if n == 1:
-                    pair = np.zeros(len(words.starts), np.uint64)
-                    pair[first[passed]] = whole[passed]
-                routes.append(keys[new] if n == 0 else pair[start])
-                seen = np.sort(np.concatenate([seen, keys[new]]))
-                phrases += [data[a:b] for a, b in zip(words.starts[start].tolist(), words.ends[start + n].tolist())]
-            if phrases:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array((np.concatenate(routes) >> np.uint64(1)).view(np.int64))], names=["lang", "phrase", "route"])
-
-    return texts.mapInArrow(run, "lang string, phrase string, route bigint").distinct()
+
+def counted(words: Words, lang: str, filters: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Phrases that pass and how often they come; the empty phrase stands for every word."""
+    start, last, repeated = candidates(words, lang, filters)
+    data = words.data.tobytes()
+
+    def spelled_out(which: np.ndarray) -> list[bytes]:
+        return [data[a:b] for a, b in zip(words.starts[start[which]].tolist(), words.ends[last[which]].tolist())]
+
+    yield [b"", *spelled_out(~repeated)], np.r_[len(words.starts), np.ones((~repeated).sum(), np.int64)]
+    # All phrases that begin with one word are in one trie, so a search needs only that.
+    tries = -(-int(repeated.sum()) // TRIE_PHRASES)
+    _, keys = next(words.keys(lang, filters, 1))
+    own = np.where(passes(filters[0], keys), keys % np.uint64(max(tries, 1)), tries).astype(np.int64)
+    for number in range(tries):
+        trie = build_trie(spelled_out(repeated & (own[start] == number)))
+        for states, counts in _added_up(accepted(trie, words.data, words.starts[own == number])):
+            yield spelled(trie, states), counts
 
 
 def build_trie(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -209,29 +235,12 @@ def build_trie(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return base[:top + 258].copy(), check[:top + 258].copy()
 
 
-def _key(lang: str, phrase: str) -> bytes:
-    """What a trie holds for a phrase: single words lie apart from longer phrases, as their searches do."""
-    return f"{2 if ' ' in phrase else 1}{lang}\n{phrase}".encode()
-
-
-def _walk(trie: tuple[np.ndarray, np.ndarray], prefix: bytes) -> int:
-    """The state behind ``prefix``, or -1."""
-    base, check = trie
-    state = 0
-    for b in prefix:
-        after = int(base[state]) + b + 1
-        if check[after] != state:
-            return -1
-        state = after
-    return state
-
-
-def accepted(trie: tuple[np.ndarray, np.ndarray], start: int, data: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
-    """The accepting states that searches from state ``start`` and all places ``begins`` pass."""
+def accepted(trie: tuple[np.ndarray, np.ndarray], data: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
+    """The accepting states that searches from all places ``begins`` pass."""
     base, check = trie
     for i in range(0, len(begins), WORDS_AT_ONCE):
         at = begins[i:i + WORDS_AT_ONCE]
-        state = np.full(len(at), start, np.int32)
+        state = np.zeros(len(at), np.int32)
         while len(at):
             byte, target = data[at], base[state]
             ends = np.flatnonzero((byte == _SPACE) | (byte == _BREAK))
@@ -242,22 +251,6 @@ def accepted(trie: tuple[np.ndarray, np.ndarray], start: int, data: np.ndarray,
             at, state = at[on] + 1, target[on]
 
 
-def counted(tries: list[tuple[int, tuple]], shards: int, filters: list[np.ndarray], lang: str, words: Words) -> Iterator[np.ndarray]:
-    """Accepting states of all words in their tries, with the trie's place in the upper half."""
-    for kind, (first, keys) in enumerate(words.keys(lang, filters, 2)):
-        passed = passes(filters[kind], keys)
-        begins, shard = words.starts[first[passed]], (keys[passed] >> np.uint64(1)) % np.uint64(shards)
-        for k, (number, trie) in enumerate(tries):
-            start = _walk(trie, f"{kind + 1}{lang}\n".encode())
-            if start < 0:
-                continue
-            upper = np.int64(k << 32)
-            if kind == 0 and trie[1][trie[0][start]] == start:
-                # The empty phrase stands for every word of the language.
-                yield np.full(len(words.starts), trie[0][start], np.int64) | upper
-            yield from (states.astype(np.int64) | upper for states in accepted(trie, start, words.data, begins[shard == number]))
-
-
 def spelled(trie: tuple[np.ndarray, np.ndarray], states: np.ndarray) -> list[bytes]:
     """The phrases of accepting states, read from the end to the start."""
     base, check = trie
@@ -276,58 +269,34 @@ def spelled(trie: tuple[np.ndarray, np.ndarray], states: np.ndarray) -> list[byt
     return [text[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
 
 
-def exact_counts(texts: DataFrame, phrases: DataFrame, filters: list) -> DataFrame:
-    """``lang, phrase, f``: how often each phrase comes; the empty phrase has its language's number of words."""
-    context = texts.sparkSession.sparkContext
-    shards = max(1, -(-phrases.count() // TRIE_PHRASES))
-
-    def build(group: pa.Table) -> pa.Table:
-        base, check = build_trie([_key(lang, phrase) for lang, phrase in zip(group["lang"].to_pylist(), group["phrase"].to_pylist())])
-        return pa.table({"shard": group["shard"][:1], "base": pa.array([base.tobytes()], pa.binary()), "check": pa.array([check.tobytes()], pa.binary())})
-
-    routed = phrases.withColumn("shard", F.pmod("route", F.lit(shards)))
-    tries = checkpointed(routed.groupBy("shard").applyInArrow(build, "shard bigint, base binary, check binary"))
-    parts, held = [], []
-
-    def scan() -> None:
-        tables = list(held)
-
-        def load() -> list[tuple[int, tuple]]:
-            return [(shard, table.value) for shard, table in tables]
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loaded, known = load(), [f.value for f in filters]
-            found = (states for lang, words in _by_language(batches) for states in counted(loaded, shards, known, lang, words))
-            for states, counts in _added_up(found):
-                yield pa.RecordBatch.from_arrays([pa.array(states), pa.array(counts)], names=["state", "n"])
-
-        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loaded = load()
-            for batch in batches:
-                state, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                for k, (_, trie) in enumerate(loaded):
-                    own = state >> 32 == k
-                    keys = [key[1:].decode().rpartition("\n") for key in spelled(trie, state[own] & 0xFFFFFFFF)]
-                    yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in keys], pa.string()), pa.array([x[2] for x in keys], pa.string()),
-                                                      pa.array(n[own])], names=["lang", "phrase", "f"])
-
-        summed = texts.mapInArrow(count, "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
-        parts.append(checkpointed(summed.mapInArrow(spell, "lang string, phrase string, f bigint")))
-        for _, table in held:
-            table.destroy()
-        held.clear()
-
-    # Each trie has a bounded size; the driver passes them on one by one and releases them after each scan.
-    for row in tries.toLocalIterator():
-        held.append((row.shard, context.broadcast((np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32)))))
-        if len(held) == TRIES_AT_ONCE:
-            scan()
-    if held or not parts:
-        scan()
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def exact_counts(texts: DataFrame, filters: list, groups: int) -> DataFrame:
+    """``lang, phrase, f``: how often each candidate comes; the empty phrase has its language's number of words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [f.value for f in filters]
+        for lang, words in _by_language(batches, TRIE_TEXT):
+            yield from (packed(lang, phrases, counts) for phrases, counts in counted(words, lang, known))
+
+    def packed(lang: str, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+        # Sorted phrases of one group take a third of the space that rows of their own would.
+        group = np.fromiter(map(zlib.crc32, phrases), np.int64, len(phrases)) % groups
+        order = pc.sort_indices(pa.array(phrases, pa.binary())).to_numpy()
+        order = order[np.argsort(group[order], kind="stable")]
+        group = group[order]
+        edges = np.r_[np.flatnonzero(np.r_[True, group[1:] != group[:-1]]), len(group)]
+        texts = [zlib.compress(b"\n".join([phrases[i] for i in order[a:b].tolist()]), 1) for a, b in zip(edges, edges[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(group[edges[:-1]]), pa.repeat(lang, len(texts)), pa.array(texts, pa.binary()),
+                                           _cut(counts[order].astype(np.int64), edges)], names=["group", "lang", "phrases", "n"])
+
+    def add(group: pa.Table) -> pa.Table:
+        parts = []
+        for lang, phrases, n in zip(*(group[c].to_pylist() for c in ("lang", "phrases", "n"))):
+            own = pa.array(zlib.decompress(phrases).split(b"\n"), pa.binary())
+            parts.append(pa.table({"lang": pa.repeat(lang, len(own)).dictionary_encode(), "phrase": own, "n": np.frombuffer(n, np.int64)}))
+        sums = pa.concat_tables(parts).unify_dictionaries().group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        return pa.table({"lang": sums["lang"].cast(pa.string()), "phrase": sums["phrase"].cast(pa.string()), "f": sums["n_sum"]})
+
+    found = texts.mapInArrow(count, "group bigint, lang string, phrases binary, n binary")
+    return found.groupBy("group").applyInArrow(add, "lang string, phrase string, f bigint")
 
 
 def _joined(words: Column) -> Column:
@@ -348,11 +317,14 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     phrases gives an empty result.  Other columns are not read.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    filters: list = []
+    filters, found = [], 0
     for length in range(1, max_words + 1):
-        filters.append(docs.sparkSession.sparkContext.broadcast(frequent_filter(texts, filters, length, min_count)))
-    counts = exact_counts(texts, checkpointed(candidates(texts, filters)), filters)
-    return rank_phrases(counts, min_count, absorbed_pct, top)
+        bits = frequent_filter(texts, filters, length, min_count)
+        found += int(np.bitwise_count(bits).sum())
+        filters.append(docs.sparkSession.sparkContext.broadcast(bits))
+    counts = exact_counts(texts, filters, max(64, found // GROUP_PHRASES))
+    # All parts of a frequent phrase are frequent too.
+    return rank_phrases(checkpointed(counts.filter((F.col("f") >= min_count) | (F.col("phrase") == ""))), min_count, absorbed_pct, top)
 
 
 def rank_phrases(counts: DataFrame, min_count: int, absorbed_pct: int, top: int) -> DataFrame:

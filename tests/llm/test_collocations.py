@@ -50,6 +50,20 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
         assert sorted(map(tuple, got.collect())) == plain(rows, 4, 4, 50, 60)
 
 
+def test_number_of_scans_does_not_depend_on_the_number_of_phrases(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 20)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame([(i, made_up(i, 120), "en", "", 1) for i in range(40)], SCHEMA)
+    assert collocations.mine_phrases(table.mapInArrow(noted, SCHEMA), min_count=2).count() > 200
+    assert read.value == 4 * 40  # once for each length and once to count
+
+
 def test_tables_without_phrases(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations.mine_phrases(spark.createDataFrame([(1, None, None, "", 1)], SCHEMA)).count() == 0
