@@ -124,13 +124,23 @@ def inverted_lists(distinct: DataFrame) -> DataFrame:
 
 
 def short_lists(members: DataFrame, shared: Column) -> DataFrame:
-    """``digest, length, value``: the lists in which each document has to look for partners.
+    """``digest, m, rest, length, value``: the lists in which each document has to look for partners.
 
     If similar documents have at least ``shared`` of their ``m`` values in common, they meet in one of the
     ``m - shared + 1`` that the fewest documents have.  Values that no other document has count among those.
+    ``rest`` is how many of its lists come from this one on.
     """
     left = (F.size("lists") - shared + 1).cast("int")
-    return members.filter(left > 0).select("digest", F.inline(F.slice("lists", F.lit(1), left)))
+    found = members.filter(left > 0).select("digest", "m", F.size("lists").alias("n"), F.posexplode(F.slice("lists", F.lit(1), left)))
+    return found.select("digest", "m", (F.col("n") - F.col("pos")).alias("rest"), "col.length", "col.value")
+
+
+def may_be_similar(similar_pct: int) -> Column:
+    """Whether a document and a hub can be similar if this is the first list that both are in.
+
+    All documents have their lists in one order, so they share at most those that come from here on in both.
+    """
+    return (100 + similar_pct) * F.least("rest", "hub_rest") >= similar_pct * (F.col("m") + F.col("hub_m"))
 
 
 def undecided(lists: DataFrame, roots: DataFrame) -> DataFrame:
@@ -148,8 +158,8 @@ def full_sets(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 def similar_groups(distinct: DataFrame, rows: DataFrame, words: int, similar_pct: int) -> DataFrame:
     """``node, root`` for the digests of all documents that have a similar one."""
-    def links(pairs: DataFrame) -> DataFrame:
-        return stored(confirmed(pairs, distinct, rows, words, similar_pct))
+    def links(pairs: DataFrame, among: DataFrame) -> DataFrame:
+        return stored(confirmed(pairs, among, rows, words, similar_pct))
 
     def priority() -> Column:
         # A document has about the same place in all lists of one length, so these share their hubs.
@@ -159,14 +169,15 @@ def similar_groups(distinct: DataFrame, rows: DataFrame, words: int, similar_pct
     # Copies of one text are most like that text, and it shares more than they do among themselves.
     values = members.select("digest", "weight", F.explode(F.slice(F.array_sort("lists.value"), 1, HUB_VALUES)).alias("value"))
     hubs = values.groupBy("value").agg(F.max(F.struct("weight", "digest"))["digest"].alias("hub"))
-    found = links(values.join(hubs, "value").filter("digest <> hub").select(F.col("digest").alias("a"), F.col("hub").alias("b")).distinct())
+    found = links(values.join(hubs, "value").filter("digest <> hub").select(F.col("digest").alias("a"), F.col("hub").alias("b")).distinct(), distinct)
     roots = stored(connected(found))
 
     # Sketches leave some documents that only may have partners.  On full sets most of them turn out to have none.
     exact = F.ceil(F.col("m") * similar_pct / 100)
     enough = F.when(F.col("m") < RETAINED * similar_pct // 100, exact).otherwise(F.least(exact, F.lit(least_shared(RETAINED, similar_pct))))
     unsure = stored(undecided(short_lists(members, enough), roots).select("digest").distinct())
-    sets = full_sets(rows, distinct.join(unsure, "digest").select("first"), words).join(unsure, "digest")
+    left = checkpointed(distinct.join(unsure, "digest"))
+    sets = full_sets(rows, left.select("first"), words).join(unsure, "digest")
     lists, before, now = stored(short_lists(inverted_lists(sets), exact)), 0, MORE_HUBS
     while True:
         # A few rows can have many partners, so they are spread over all tasks.
@@ -174,9 +185,10 @@ def similar_groups(distinct: DataFrame, rows: DataFrame, words: int, similar_pct
         longest = placed.agg(F.max("length")).first()[0]
         if longest is None:
             return roots
-        hubs = placed.filter(priority() < now).select("value", F.col("digest").alias("hub"), F.col("root").alias("hub_root"))
-        pairs = placed.join(hubs, "value").filter("root <> hub_root").select(F.greatest("digest", "hub").alias("a"), F.least("digest", "hub").alias("b"))
-        found = found.union(links(pairs.distinct()))
+        hubs = placed.filter(priority() < now).select("value", *[F.col(c).alias(f"hub_{c}") for c in ("digest", "root", "m", "rest")])
+        pairs = (placed.join(hubs, "value").filter((F.col("root") != F.col("hub_root")) & may_be_similar(similar_pct))
+                 .select(F.greatest("digest", "hub_digest").alias("a"), F.least("digest", "hub_digest").alias("b")))
+        found = found.union(links(pairs.distinct(), left))
         roots = stored(connected(found))
         if longest <= now:
             return roots

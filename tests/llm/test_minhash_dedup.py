@@ -65,6 +65,20 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, more):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in got.collect()) == plain(rows, 4, 80)
 
 
+def test_texts_just_below_the_limit_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, confirmed = [], minhash_dedup.confirmed
+
+    def noted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "confirmed", noted)
+    notice = made_up("notice", 60)  # three quarters of all shingles that two texts have
+    rows = [(i, " ".join(notice + made_up(f"own{i}", 10)), "", 1) for i in range(60)]
+    assert minhash_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).filter("kept").count() == 60
+    assert sum(compared) < 2 * 60
+
+
 def test_tables_without_texts(spark):
     assert minhash_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert minhash_dedup.near_duplicates(spark.createDataFrame([(1, None, "", 1)], SCHEMA)).first().kept
