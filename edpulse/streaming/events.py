@@ -104,21 +104,36 @@ def unseen(firsts: DataFrame, earlier: DataFrame, within: str | None = None) ->
     return firsts.join(stored, same, "left_anti")
 
 
+def firsts_of_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """``first_copies`` of events that come from a stored table, so that reading its ids before costs little.
+
+    Comparing copies sorts whole events, which spills once a task's share outgrows its memory.  Most ids
+    come once, so a count of hashed ids tells first which events can have copies, and only those are
+    compared.  Ids that share a hash are compared too, which changes nothing.
+    """
+    id_hash = F.xxhash64("event_id").alias("_hash")
+    hashed = events.select("*", id_hash)
+    # Looked up in a hash table of numbers: a merge join would sort all events again.
+    several = stored.select(id_hash).groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").hint("shuffle_hash")
+    copies = first_copies(hashed.join(several, "_hash", "left_semi").drop("_hash"))
+    return copies.unionByName(hashed.join(several, "_hash", "left_anti").drop("_hash"))
+
+
 def clean_batch(raw: DataFrame, batch_id: int, cleaned: str, rejected: str, within: str | None = None) -> None:
     """Clean one micro-batch of raw events: the earliest-enqueued copy of each new id goes to the
     folder ``cleaned``, events with an unreadable arrival time to ``rejected``.
 
-    Copies are reduced in each task before the shuffle, NULL ids (which count as one id) included.
+    NULL ids count as one id.
     ``within`` bounds how long an id is remembered (see ``unseen``).
     """
     time = parse_event_time("arrival_time")
     write_batch(raw.where(time.isNull()).select("seq_no", "enqueued_at", "event_id", "arrival_time"), rejected, batch_id)
     events = raw.drop(BATCH_ID).withColumn("arrival_time", time).where(F.col("arrival_time").isNotNull())
     if batch_id == 0:
-        write_batch(first_copies(events), cleaned, batch_id)
+        write_batch(firsts_of_stored(events, raw), cleaned, batch_id)
         return
     earlier = raw.sparkSession.read.parquet(cleaned).where(F.col(BATCH_ID) < batch_id)
-    firsts = first_copies(on_time(events, earlier)).persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = firsts_of_stored(on_time(events, earlier), raw).persist(StorageLevel.MEMORY_AND_DISK)
     write_batch(unseen(firsts, earlier, within), cleaned, batch_id)
     firsts.unpersist()
 

@@ -10,6 +10,7 @@ import pytest
 
 from edpulse.operators import events as E
 from edpulse.plans import events as P
+from edpulse.streaming import events as ST
 
 FIELDS = ("event_id", "arrival_time", "org_code", "org_name", "attendance_type", "age_band", "gender", "disposition")
 TIME_RE = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})")
@@ -213,3 +214,22 @@ def test_live_counts_within_bounds(spark, case, root):
     assert set(got) <= set(full)
     assert {b for b, n in lower.items() if n > 0} <= set(got)
     assert all(lower[b] <= n <= full[b] for b, n in got.items())
+
+
+def test_cleaning_compares_only_events_whose_id_comes_again(spark, root, monkeypatch):
+    compared, first_copies = [], ST.first_copies
+
+    def noted(events):
+        compared.append(events.count())
+        return first_copies(events)
+
+    monkeypatch.setattr(ST, "first_copies", noted)
+    ids = [*(f"once{i}" for i in range(50)), "twice", "twice", None, None, None]
+    start = dt.datetime(2026, 1, 5, tzinfo=dt.UTC)
+    # Each row was enqueued before the one above it.
+    rows = [(i, start - dt.timedelta(seconds=i), key, "2026-01-05T00:00:00Z") for i, key in enumerate(ids)]
+    raw = spark.createDataFrame(rows, "seq_no bigint, enqueued_at timestamp, event_id string, arrival_time string")
+    ST.clean_batch(raw, 0, f"{root}/cleaned", f"{root}/rejected")
+    kept = {(r.event_id, r.seq_no) for r in spark.read.parquet(f"{root}/cleaned").collect()}
+    assert kept == {*((f"once{i}", i) for i in range(50)), ("twice", 51), (None, 54)}
+    assert compared == [5]
