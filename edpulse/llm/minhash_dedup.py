@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,9 +118,10 @@ def confirmed(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, words: int
 def inverted_lists(distinct: DataFrame) -> DataFrame:
     """``digest, m, lists, weight``: which of its ``m`` retained values a document shares, shortest list first, and the lists' total length."""
     values = distinct.select("digest", F.size("hashes").alias("m"), F.explode("hashes").alias("value"))
-    lengths = values.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     own = F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists")
-    return values.join(lengths, "value").groupBy("digest", "m").agg(own, F.sum("length").alias("weight"))
+    # Counted where the values already are, so that they are shuffled once.
+    shared = values.withColumn("length", F.count("*").over(Window.partitionBy("value"))).filter("length > 1")
+    return shared.groupBy("digest", "m").agg(own, F.sum("length").alias("weight"))
 
 
 def short_lists(members: DataFrame, shared: Column) -> DataFrame:

@@ -194,8 +194,8 @@ def connected(links: DataFrame) -> DataFrame:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     def step(around: DataFrame, of_larger: bool) -> DataFrame:
-        around = checkpointed(around)
-        least = checkpointed(around.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")))
+        # Both readers share one shuffle.  Storing these small tables in every step would take more room than their rows.
+        least = around.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         moved = around.join(least, "a")
         moved = moved.filter("b > a") if of_larger else moved
         out = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -82,3 +82,12 @@ def test_texts_just_below_the_limit_are_not_compared_pair_by_pair(spark, monkeyp
 def test_tables_without_texts(spark):
     assert minhash_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert minhash_dedup.near_duplicates(spark.createDataFrame([(1, None, "", 1)], SCHEMA)).first().kept
+
+
+def test_shared_values_are_shuffled_once(spark, capsys):
+    rows = [(b"a", [1, 2, 3]), (b"b", [2, 3, 4]), (b"c", [3, 5])]
+    lists = minhash_dedup.inverted_lists(spark.createDataFrame(rows, "digest binary, hashes array<bigint>"))
+    lists.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(value") == 1
+    assert {(bytes(r.digest), r.m, tuple(map(tuple, r.lists)), r.weight) for r in lists.collect()} == {
+        (b"a", 3, ((2, 2), (3, 3)), 5), (b"b", 3, ((2, 2), (3, 3)), 5), (b"c", 2, ((3, 3),), 3)}
