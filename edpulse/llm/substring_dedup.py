@@ -188,6 +188,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 for t, s in zip(texts, lists)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
+    # Spark would otherwise cut every text again for a filter on the result, with twice as many Python workers.
+    cut = cut.asNondeterministic()
     result = free_name(docs, "cut")
     done = marked.withColumn(result, cut(F.col(text_col), F.col(spans)))
     columns = [F.col(result)["text"].alias(c) if c == text_col else F.col(c) for c in docs.columns]

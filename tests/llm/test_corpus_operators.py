@@ -77,6 +77,12 @@ def test_sentences_cover_the_text():
         assert [len(p) for p in pieces] == sizes.tolist() and sum(pieces, []) == data.split()
 
 
+def test_texts_are_cut_once_if_the_result_is_filtered(spark, capsys):
+    docs = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
+    substring_dedup.remove_repeats(docs).filter("text rlike 'a'").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeats_of_odd_rows(odd, empty):
     out = substring_dedup.remove_repeats(odd).collect()
     assert Counter(r.doc_id for r in out) == Counter(i for i, _ in ODD)
