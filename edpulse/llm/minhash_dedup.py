@@ -2,13 +2,12 @@
 
 One hash function orders all shingles, and a document's sketch is its lowest hashes.  Two similar
 documents have many of them in common.  Inverted lists tell which documents retain a value; a document
-looks for partners only in its shortest lists, so many that similar documents must meet in one.  The
-lowest hashes of both sketches together estimate the similarity of a pair, and what passes is confirmed
-on the full sets.
+looks for partners only in its shortest lists, so many that similar documents must meet in one.
+Documents that meet there, directly or through others, are a cluster.
 
-Documents with equal sets are one entry.  Groups are linked to a hub first, and only pairs that are still
-in different groups are looked at after that, by their full sets and with more hubs each time.  So a large group of near copies
-costs a few pairs for each member.
+Only the texts of clusters are read again.  They are sent to the task of their cluster, which compares
+their full sets and returns links, one for each document at most.  Large clusters are dealt out in parts, and
+each two parts meet in a task.  Documents with equal sets are one entry.
 """
 
 from __future__ import annotations
@@ -30,15 +29,21 @@ from edpulse.llm.word_hashes import extended, mixed, word_hashes
 #: Characters of text handled together.
 TEXT_AT_ONCE = 4_000_000
 
-#: Hashes in a sketch; a few of them link documents to a hub.
-RETAINED, HUB_VALUES = 64, 4
+#: Hashes in a sketch.
+RETAINED = 64
 
 #: The chance that a pair of just sufficient similarity is missed stays below this.
 MISSED = 1e-9
 
-#: By how much the number of hubs of a list grows from one pass to the next.
+#: Documents with which all others of a cluster are compared before the next look whether all are in one group.
 MORE_HUBS = 16
 
+#: Shingles in one part of a cluster.
+SHINGLES_AT_ONCE = 500_000
+
+#: Bits of the filter for texts that are read again.
+FILTER_BITS = 1 << 24
+
 _BLANKS = b" \t\n\x0b\x0c\r"
 _PLAIN = bytes(10 if b in _BLANKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -68,24 +73,27 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
         yield key[np.r_[True, key[1:] != key[:-1]]] if len(key) else key
 
 
-def sketches(rows: DataFrame, words: int, whole: bool = False) -> DataFrame:
-    """``id, n_shingles, digest, hashes`` for ``id, text``: the lowest hashes of each set, or all if ``whole``."""
+def digest(hashes: np.ndarray) -> bytes:
+    """Names a set of shingles."""
+    return xxhash.xxh128_digest(hashes.tobytes())
+
+
+def sketches(rows: DataFrame, words: int) -> DataFrame:
+    """``id, row_key, n_shingles, digest, hashes`` for ``id, row_key, text``: the lowest hashes of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, start = batch.column(1).to_pylist(), 0
+            texts, start = batch.column(2).to_pylist(), 0
             for part in by_size(texts, TEXT_AT_ONCE):
-                sets = list(shingle_sets(texts[part], words))
-                held = [s if whole else s[:RETAINED] for s in sets]
+                sizes, names, held = zip(*((len(s), digest(s), s[:RETAINED].copy()) for s in shingle_sets(texts[part], words)))
                 offsets = np.cumsum([0, *map(len, held)]).astype(np.int32)
-                values = np.concatenate(held).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(sets)), pa.array(np.array([len(s) for s in sets], np.int64)),
-                     pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary()), pa.ListArray.from_arrays(offsets, values)],
-                    names=["id", "n_shingles", "digest", "hashes"])
-                start += len(sets)
+                    [*(batch.column(i).slice(start, len(sizes)) for i in (0, 1)), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
+                     pa.ListArray.from_arrays(offsets, np.concatenate(held).view(np.int64))],
+                    names=["id", "row_key", "n_shingles", "digest", "hashes"])
+                start += len(sizes)
 
     return rows.mapInArrow(run, T.StructType([
-        rows.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
+        rows.schema["id"], rows.schema["row_key"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
         T.StructField("hashes", T.ArrayType(T.LongType()))]))
 
 
@@ -99,20 +107,49 @@ def least_shared(size: int, similar_pct: int) -> int:
     return size
 
 
-def confirmed(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, words: int, similar_pct: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``, digests) that are similar enough: first by their sketches, then by their full sets."""
-    sketch = distinct.select("digest", "first", "hashes")
-    both = (pairs.join(sketch.toDF("a", "first_a", "hashes_a"), "a").join(sketch.toDF("b", "first_b", "hashes_b"), "b"))
-    lowest = F.slice(F.array_sort(F.array_union("hashes_a", "hashes_b")), 1, RETAINED)
-    shared = F.size(F.array_intersect("hashes_a", F.array_intersect("hashes_b", "lowest")))
-    # Below the size of a sketch the sets are known in full.
-    needed = F.when(F.size("lowest") < RETAINED, F.size("lowest") * similar_pct / 100).otherwise(least_shared(RETAINED, similar_pct))
-    likely = checkpointed(both.withColumn("lowest", lowest).filter(shared >= needed).select("a", "b", "first_a", "first_b"))
-    full = checkpointed(full_sets(rows, likely.select("first_a").union(likely.select("first_b")), words))
-    # Each member brings its own set; its hub's set is only looked up.
-    sets = likely.select("a", "b").join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return sets.filter(100 * common >= similar_pct * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+def similar_sets(texts: list[str], words: int, similar_pct: int) -> tuple[list[bytes], list[bytes]]:
+    """Links between the digests of ``texts`` that join all those that similar ones connect."""
+    sets = {digest(s): s for s in shingle_sets(texts, words)}
+    names, sizes = list(sets), np.array([len(s) for s in sets.values()])
+    values, codes = np.unique(np.concatenate(list(sets.values())), return_inverse=True)
+    owner, ends = np.repeat(np.arange(len(names)), sizes), np.cumsum(sizes)
+    root, has = np.arange(len(names)), np.zeros(len(values), bool)
+    for hub, (size, end) in enumerate(zip(sizes, ends)):
+        if hub % MORE_HUBS == 0 and not root.any():
+            break
+        own = codes[end - size:end]
+        has[own] = True
+        common = np.bincount(owner[end:][has[codes[end:]]], minlength=len(names))
+        has[own] = False
+        near = np.flatnonzero((common > 0) & (100 * common >= similar_pct * (size + sizes - common)))
+        if len(near):
+            groups = root[np.r_[hub, near]]
+            root[np.isin(root, groups)] = groups.min()
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return [names[i] for i in linked], [names[i] for i in root[linked]]
+
+
+def mostly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with each ``row_key`` of ``wanted`` and few others, so that a join needn't shuffle all texts.
+
+    The filter that all tasks get has one bit for many keys, and its size is limited.
+    """
+    word, bit = F.shiftright(F.pmod("row_key", F.lit(FILTER_BITS)), 6), F.pmod("row_key", F.lit(64)).cast("int")
+    bits = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").filter(F.getbit("bits", bit) == 1).select(*rows.columns)
+
+
+def confirmed(placed: DataFrame, rows: DataFrame, words: int, similar_pct: int) -> DataFrame:
+    """Links ``a, b`` (digests) between the documents of each ``cluster, part, other`` of ``placed`` (and ``row_key, weight``), by their full sets."""
+    def compare(table: pa.Table) -> pa.Table:
+        # Copies of one text are most like that text, and it shares more than they do among themselves.
+        texts = table.sort_by([("weight", "descending")]).column("text").to_pylist()
+        a, b = similar_sets(texts, words, similar_pct)
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    # Repeated rows have one key.
+    texts = mostly_wanted(rows.select("row_key", "text"), placed).dropDuplicates(["row_key"])
+    return texts.join(placed, "row_key").groupBy("cluster", "part", "other").applyInArrow(compare, "a binary, b binary")
 
 
 def inverted_lists(distinct: DataFrame) -> DataFrame:
@@ -124,76 +161,35 @@ def inverted_lists(distinct: DataFrame) -> DataFrame:
     return shared.groupBy("digest", "m").agg(own, F.sum("length").alias("weight"))
 
 
-def short_lists(members: DataFrame, shared: Column) -> DataFrame:
-    """``digest, m, rest, length, value``: the lists in which each document has to look for partners.
+def needed(similar_pct: int) -> Column:
+    """How many of its ``m`` retained values a document has in common with any similar one."""
+    exact = F.ceil(F.col("m") * similar_pct / 100)
+    return F.when(F.col("m") < RETAINED * similar_pct // 100, exact).otherwise(F.least(exact, F.lit(least_shared(RETAINED, similar_pct))))
+
+
+def clusters(members: DataFrame, shared: Column) -> DataFrame:
+    """``node, root`` for the hashed digests of documents that may be similar, all that may be in one group having one root.
 
     If similar documents have at least ``shared`` of their ``m`` values in common, they meet in one of the
     ``m - shared + 1`` that the fewest documents have.  Values that no other document has count among those.
-    ``rest`` is how many of its lists come from this one on.
     """
     left = (F.size("lists") - shared + 1).cast("int")
-    found = members.filter(left > 0).select("digest", "m", F.size("lists").alias("n"), F.posexplode(F.slice("lists", F.lit(1), left)))
-    return found.select("digest", "m", (F.col("n") - F.col("pos")).alias("rest"), "col.length", "col.value")
-
+    lists = members.filter(left > 0).select(F.xxhash64("digest").alias("a"), F.explode(F.slice("lists.value", F.lit(1), left)).alias("value"))
+    return connected(lists.select("a", F.min("a").over(Window.partitionBy("value")).alias("b")))
 
-def may_be_similar(similar_pct: int) -> Column:
-    """Whether a document and a hub can be similar if this is the first list that both are in.
 
-    All documents have their lists in one order, so they share at most those that come from here on in both.
-    """
-    return (100 + similar_pct) * F.least("rest", "hub_rest") >= similar_pct * (F.col("m") + F.col("hub_m"))
-
-
-def undecided(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """``lists`` whose documents aren't all in one group yet, with the ``root`` of each document."""
-    placed = lists.join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    open_ = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("value")
-    return placed.join(open_, "value")
-
-
-def full_sets(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``digest, hashes`` with all shingles of the documents that have one of ``ids``."""
-    texts = rows.join(ids.toDF("wanted").distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    return sketches(texts, words, whole=True).select("digest", "hashes").dropDuplicates(["digest"])
-
-
-def similar_groups(distinct: DataFrame, rows: DataFrame, words: int, similar_pct: int) -> DataFrame:
+def similar_groups(hashes: DataFrame, distinct: DataFrame, rows: DataFrame, words: int, similar_pct: int) -> DataFrame:
     """``node, root`` for the digests of all documents that have a similar one."""
-    def links(pairs: DataFrame, among: DataFrame) -> DataFrame:
-        return stored(confirmed(pairs, among, rows, words, similar_pct))
-
-    def priority() -> Column:
-        # A document has about the same place in all lists of one length, so these share their hubs.
-        return F.floor(F.shiftrightunsigned(F.xxhash64("digest"), 12) / 2.0 ** 52 * F.col("length"))
-
-    members = stored(inverted_lists(distinct))
-    # Copies of one text are most like that text, and it shares more than they do among themselves.
-    values = members.select("digest", "weight", F.explode(F.slice(F.array_sort("lists.value"), 1, HUB_VALUES)).alias("value"))
-    hubs = values.groupBy("value").agg(F.max(F.struct("weight", "digest"))["digest"].alias("hub"))
-    found = links(values.join(hubs, "value").filter("digest <> hub").select(F.col("digest").alias("a"), F.col("hub").alias("b")).distinct(), distinct)
-    roots = stored(connected(found))
-
-    # Sketches leave some documents that only may have partners.  On full sets most of them turn out to have none.
-    exact = F.ceil(F.col("m") * similar_pct / 100)
-    enough = F.when(F.col("m") < RETAINED * similar_pct // 100, exact).otherwise(F.least(exact, F.lit(least_shared(RETAINED, similar_pct))))
-    unsure = stored(undecided(short_lists(members, enough), roots).select("digest").distinct())
-    left = checkpointed(distinct.join(unsure, "digest"))
-    sets = full_sets(rows, left.select("first"), words).join(unsure, "digest")
-    lists, before, now = stored(short_lists(inverted_lists(sets), exact)), 0, MORE_HUBS
-    while True:
-        # A few rows can have many partners, so they are spread over all tasks.
-        placed = checkpointed(undecided(lists.filter(priority() >= before), roots).repartition("digest", "value"))
-        longest = placed.agg(F.max("length")).first()[0]
-        if longest is None:
-            return roots
-        hubs = placed.filter(priority() < now).select("value", *[F.col(c).alias(f"hub_{c}") for c in ("digest", "root", "m", "rest")])
-        pairs = (placed.join(hubs, "value").filter((F.col("root") != F.col("hub_root")) & may_be_similar(similar_pct))
-                 .select(F.greatest("digest", "hub_digest").alias("a"), F.least("digest", "hub_digest").alias("b")))
-        found = found.union(links(pairs.distinct(), left))
-        roots = stored(connected(found))
-        if longest <= now:
-            return roots
-        before, now = now, now * MORE_HUBS
+    members = stored(inverted_lists(hashes).filter(F.size("lists") >= needed(similar_pct)))
+    found = clusters(members, needed(similar_pct)).select(F.col("node").alias("key"), F.col("root").alias("cluster"))
+    sized = (members.select("digest", "weight", F.xxhash64("digest").alias("key")).join(found, "key")
+             .join(distinct.select("digest", "row_key", "n_shingles"), "digest"))
+    parts = F.ceil(F.sum("n_shingles").over(Window.partitionBy("cluster")) / SHINGLES_AT_ONCE)
+    dealt = sized.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("row_key"), "parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda i: (i != F.col("own")) | (F.col("parts") == 1))
+    placed = dealt.select("cluster", "row_key", "weight", "own", F.explode(others).alias("with"))
+    placed = stored(placed.select("cluster", "row_key", "weight", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other")))
+    return connected(confirmed(placed, rows, words, similar_pct))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, similar_pct: int = 80) -> DataFrame:
@@ -204,11 +200,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (null, empty) are linked with nothing and kept.  A null id never names a group that has other ids.  Repeated rows are all
     returned; other columns are not.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    printed = checkpointed(sketches(rows, words))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
+                       F.coalesce(text_col, F.lit("")).alias("text"))
+    printed = stored(sketches(rows, words))
     some = printed.filter("n_shingles > 0")
-    distinct = checkpointed(some.groupBy("digest").agg(F.min("id").alias("first"), F.first("hashes").alias("hashes")))
-    roots = similar_groups(distinct, rows, words, similar_pct)
+    distinct = stored(some.groupBy("digest").agg(F.min("id").alias("first"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles")))
+    hashes = some.groupBy("digest").agg(F.first("hashes").alias("hashes"))
+    roots = stored(similar_groups(hashes, distinct, rows, words, similar_pct))
     members = distinct.select("digest", "first").join(roots.toDF("digest", "root"), "digest", "left")
     members = checkpointed(members.select("digest", "first", F.coalesce("root", "digest").alias("root")))
     named = members.join(members.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("digest", "component_id")

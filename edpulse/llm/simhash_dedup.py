@@ -19,6 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from edpulse.llm.frames import checkpointed, free_name, stored
 #: Children of a node of the tree, and node pairs compared at once.
 FANOUT, PAIRS_AT_ONCE = 8, 1 << 15
 
+#: Links that one task joins into groups.
+LINKS_AT_ONCE = 1_000_000
+
 _BYTE_LANES = np.arange(8, dtype=np.int64) * 256
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -125,6 +129,18 @@ def close_pairs(buckets: np.ndarray, prints: np.ndarray, max_bits: int) -> Itera
         work.append((level - 1, below_a[once], below_b[once], apart[pair][once], both[pair][once]))
 
 
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the first position of each position's group, after groups that ``a`` and ``b`` link have become one."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(up := root[root], root):
+            root = up
+    return root
+
+
 def _spanning(buckets: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links from each linked fingerprint to the first one of its group, in place of all pairs."""
     _, at, size = np.unique(buckets, return_inverse=True, return_counts=True)
@@ -134,13 +150,7 @@ def _spanning(buckets: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[n
     buckets, prints = buckets[order], prints[order]
     root = np.arange(len(prints))
     for a, b in close_pairs(buckets, prints, max_bits):
-        while len(a):
-            x, y = root[a], root[b]
-            apart = x != y
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while not np.array_equal(up := root[root], root):
-                root = up
+        root = joined(root, a, b)
     linked = np.flatnonzero(root != np.arange(len(root)))
     return prints[linked], prints[root[linked]]
 
@@ -179,10 +189,24 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     return ordered.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` from each node but the smallest of a group to that one, in place of all links of a task."""
+    links = list(batches)
+    if not links:
+        return
+    a, b = (pa.chunked_array([x.column(i) for x in links]).combine_chunks() for i in (0, 1))
+    nodes = pc.unique(pa.concat_arrays([a, b]))
+    nodes = nodes.take(pc.array_sort_indices(nodes))
+    root = joined(np.arange(len(nodes)), pc.index_in(a, nodes).to_numpy(), pc.index_in(b, nodes).to_numpy())
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(linked)), nodes.take(pa.array(root[linked]))], names=["a", "b"])
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``a, b``), the root being the smallest node of its component.
 
-    Each round points nodes at the smallest neighbour, first their larger neighbours and then
+    Tasks first join up to about ``LINKS_AT_ONCE`` links each, which leaves one link for a node and task.  If
+    that took several tasks, rounds over all links follow.  Each round points nodes at the smallest neighbour, first their larger neighbours and then
     themselves, until the links no longer change.  That takes a number of rounds that grows with
     the logarithm of a component's size.
     """
@@ -203,7 +227,9 @@ def connected(links: DataFrame) -> DataFrame:
             out = out.union(least.select("a", F.col("least").alias("b")))
         return out.filter("a <> b").select(larger, smaller).distinct()
 
-    before = state(links)
+    tasks = max(1, -(-links.count() // LINKS_AT_ONCE))
+    links = stored(links.coalesce(tasks).mapInArrow(_stars, links.schema))
+    before = state(links) if tasks > 1 else (0,)
     while before[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = step(both, of_larger=True)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from edpulse.llm import minhash_dedup
+from edpulse.llm import minhash_dedup, simhash_dedup
 
 SCHEMA = "doc_id bigint, text string, digest string, hashes int"
 
@@ -79,6 +79,28 @@ def test_texts_just_below_the_limit_are_not_compared_pair_by_pair(spark, monkeyp
     assert sum(compared) < 2 * 60
 
 
+@pytest.mark.parametrize("shingles, links", [(500_000, 1_000_000), (1000, 20)])
+def test_drifting_copies_are_compared_in_one_pass(spark, monkeypatch, shingles, links):
+    passes, confirmed = [], minhash_dedup.confirmed
+    monkeypatch.setattr(minhash_dedup, "confirmed", lambda *given: passes.append(1) or confirmed(*given))
+    monkeypatch.setattr(minhash_dedup, "SHINGLES_AT_ONCE", shingles, raising=False)
+    monkeypatch.setattr(simhash_dedup, "LINKS_AT_ONCE", links, raising=False)
+    r, words, rows = random.Random(1), made_up("text", 80), []
+    for i in range(60):  # each is like the few before it only
+        words[r.randrange(80)] = f"w{i}"
+        rows.append((i, " ".join(words[:r.randint(60, 80)])))
+    table = spark.createDataFrame([(*row, "", 1) for row in rows], SCHEMA)
+    got = sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in minhash_dedup.near_duplicates(table).collect())
+    assert got == plain(rows, 4, 80) and len(passes) == 1
+
+
+def test_only_texts_that_may_be_similar_are_shuffled(spark):
+    rows = spark.range(-5000, 5000).selectExpr("xxhash64(id) AS row_key", "string(id) AS text")
+    wanted = rows.filter("text % 100 = 0")
+    left = {r.text for r in minhash_dedup.mostly_wanted(rows, wanted).collect()}
+    assert {str(i) for i in range(-5000, 5000, 100)} <= left and len(left) < 120
+
+
 def test_tables_without_texts(spark):
     assert minhash_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert minhash_dedup.near_duplicates(spark.createDataFrame([(1, None, "", 1)], SCHEMA)).first().kept
